@@ -22,7 +22,7 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",",
              header: bool = True, failfast: bool = False, glob: str | None = None) -> DataFrame:
     """Delimited text with a declared schema, by column position; gzip files are read too.
 
