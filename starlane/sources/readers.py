@@ -35,6 +35,8 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, s
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("recursiveFileLookup", "true")
+              # No text equals NUL, so only an unquoted empty field reads as NULL.
+              .option("nullValue", "\u0000")
               .option("mode", "FAILFAST" if failfast else "PERMISSIVE"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -50,7 +50,7 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = True,
 
 def _point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source=fmt)
