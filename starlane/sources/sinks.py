@@ -48,11 +48,19 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = True,
     writer.csv(path)
 
 
+def _shape(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
 def _point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+    """Point catalog table ``name`` at ``location`` (recreated if its columns changed)."""
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    stored = spark.read.format(fmt).load(location).schema
+    if spark.catalog.tableExists(name) and _shape(spark.table(name).schema) == _shape(stored):
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
         spark.catalog.createTable(name, path=location, source=fmt)
 
 
