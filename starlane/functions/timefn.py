@@ -52,3 +52,17 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
         "month": F.month(ts),
         "year": F.year(ts),
     }
+
+
+def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:
+    """Text to ``timestamp_ntz`` (ISO text, or ``fmt``); unparsable text gives NULL."""
+    col = F.col(col) if isinstance(col, str) else col
+    if fmt is None:
+        return col.try_cast("timestamp_ntz")
+    # Parsed and converted in the same session zone, so the wall-clock time is kept.
+    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+
+
+def cast_columns(df, types: dict[str, str]):
+    """Cast text columns; a value that does not convert becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})

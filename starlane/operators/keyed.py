@@ -83,3 +83,11 @@ def key_lookup(table: DataFrame, clustering: Sequence[str], **key) -> DataFrame:
         cond = c if cond is None else cond & c
     out = table.where(cond) if cond is not None else table
     return out.orderBy(*clustering)
+
+
+def upsert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                order: Sequence[str | Column]) -> DataFrame:
+    """Keyed insert where the batch's last row per key replaces the target's row."""
+    latest = last_per_key(batch, keys, order, [c for c in target.columns if c not in keys])
+    kept = target.join(latest.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(latest.select(*target.columns))

@@ -35,3 +35,41 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
     cond = [facts[f] == one[f"_lk{i}"] for i, f in enumerate(fact_keys)]
     joined = facts.join(one, cond, "left")
     return joined.select(*facts.columns, *[F.col("_v")[v].alias(v) for v in values])
+
+
+def mean_group_size(df: DataFrame, keys: Sequence[str], min_size: int | None = None) -> DataFrame:
+    """Rows per group, optionally keeping groups of at least ``min_size``, then their mean."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if min_size is not None:
+        sizes = sizes.where(F.col("_n") >= min_size)
+    return sizes.agg(F.avg("_n").alias("mean_size"))
+
+
+def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column,
+                name: str, frame: str = "rows") -> DataFrame:
+    """Cumulative sum of ``value`` per ``by`` group in ``order``.
+
+    ``rows`` counts one row at a time (give ``order`` a tiebreak); ``range``
+    gives rows with equal order values one shared total.  Each group is one
+    window partition; for histories where one entity dominates, see
+    ``starlane.operators.segments``.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*by).orderBy(*order)
+    w = (w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame == "rows"
+         else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn(name, F.sum(value).over(w))
+
+
+def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows of ``left`` that are not rows of ``right`` (columns by position)."""
+    return left.subtract(right)
+
+
+def sql_query(text: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Run SQL over named DataFrames (registered as temporary views) with bound parameters."""
+    spark = next(iter(tables.values())).sparkSession
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=args)

@@ -24,13 +24,25 @@ REQUEST_COLUMNS = ["line", "valid", "host", "client_identd", "user_id", "date_ti
                    "endpoint", "protocol", "response_code", "content_size"]
 
 
+_SEP = "\u0001"
+
+
 def parse_access_lines(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One typed request row per line; ``date_time`` is the UTC instant of the local time."""
+    """One typed request row per line; ``date_time`` is the UTC instant of the local time.
+
+    The pattern runs twice per line, not once per field: once to test the
+    line, once to rewrite it into its seventeen captured fields joined by a
+    control character, which ``split`` then turns into an array.
+    """
     line = F.col(column)
     valid = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
+    groups = _SEP.join(f"${i}" for i in range(1, 18))
+    fields = F.split(F.regexp_replace(line, "(?s)" + LINE_PATTERN + ".*$", groups), _SEP, -1)
+    parsed = lines.select(line.alias("line"), valid.alias("valid"),
+                          F.when(valid, fields).alias("_f"))
 
     def g(i: int):
-        return F.when(valid, F.regexp_extract(line, LINE_PATTERN, i))
+        return F.col("_f")[i - 1]
 
     months = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
     local = F.try_make_timestamp_ntz(g(6).cast("int"), months[g(5)], g(4).cast("int"),
@@ -39,8 +51,8 @@ def parse_access_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     size = g(17)
     content_size = (F.when(size == "-", F.lit(0).cast("bigint"))
                     .when(size.rlike(r"^[0-9]+$"), size.try_cast("bigint")))
-    return lines.select(
-        line.alias("line"), valid.alias("valid"),
+    return parsed.select(
+        "line", "valid",
         g(1).alias("host"), g(2).alias("client_identd"), g(3).alias("user_id"),
         F.timestamp_add("MINUTE", -offset, local).alias("date_time"),
         g(13).alias("method"), g(14).alias("endpoint"), g(15).alias("protocol"),

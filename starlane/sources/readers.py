@@ -57,3 +57,40 @@ def load_manifest(df: DataFrame, file_col: str) -> DataFrame:
     """Audit table of a load: each file and the number of rows it contributed."""
     return (df.groupBy(F.col(file_col).alias("file"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def csv_scan_untyped(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
+                     infer: bool = False) -> DataFrame:
+    """Delimited text without a declared schema: every column text, or types inferred.
+
+    Inference costs an extra pass over the data; declare a schema where one is known.
+    """
+    return (spark.read.option("sep", sep).option("header", str(header).lower())
+            .option("escape", '"').option("inferSchema", str(infer).lower())
+            .option("recursiveFileLookup", "true").csv(path))
+
+
+def parquet_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """A (partitioned) Parquet table with its partition columns; only ``columns`` are read."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    return df.select(*columns) if columns else df
+
+
+def csv_skip_lines(spark: SparkSession, path: str, schema: T.StructType, skip_rows: int,
+                   sep: str = ",") -> DataFrame:
+    """Delimited files whose first ``skip_rows`` lines are headers, parsed with ``schema``.
+
+    One header line is the reader's own option.  For more, each file is read
+    whole, its lines numbered and the leading ones dropped before parsing, so
+    one file must fit in one task; a malformed row fails the read.
+    """
+    if skip_rows <= 1:
+        return csv_scan(spark, path, schema, sep=sep, header=skip_rows == 1, failfast=True)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    lines = files.select(F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("n", "line"))
+    body = lines.where((F.col("n") >= skip_rows) & (F.col("line") != ""))
+    parsed = body.select(F.from_csv("line", schema.simpleString()[len("struct<"):-1].replace(":", " "),
+                                    {"sep": sep, "escape": '"', "mode": "FAILFAST"}).alias("r"))
+    return parsed.select("r.*")

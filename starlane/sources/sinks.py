@@ -37,7 +37,11 @@ def partitioned_sink(df: DataFrame, path: str, by: Sequence[str],
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = True,
              header: bool = True, compression: str | None = None) -> None:
-    """UTF-8 CSV with a header, every field quoted, quotes doubled, no trimming."""
+    """UTF-8 CSV with a header, every field quoted, quotes doubled, no trimming.
+
+    With ``quote_all`` a NULL is written like the empty string (``""``); without
+    it a NULL is an empty unquoted field and '' is ``""``, so both read back.
+    """
     writer = (df.write.mode("overwrite")
               .option("header", str(header).lower()).option("sep", sep)
               .option("quote", '"').option("escape", '"').option("quoteAll", str(quote_all).lower())
@@ -105,3 +109,30 @@ def reset_tables(spark: SparkSession, specs: dict[str, T.StructType], root: str)
         location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
         _point_table(spark, name, location)
+
+
+def values_insert(spark: SparkSession, rows: list[tuple], schema: T.StructType, path: str) -> None:
+    """Append literal rows (arrays included) to the Parquet table at ``path``."""
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+
+
+def csv_bulk_load(spark: SparkSession, prefix: str, path: str, schema: T.StructType,
+                  sep: str = ",", skip_rows: int = 0, mode: str = "append") -> DataFrame:
+    """Load every file under ``prefix`` (split or single, gzip or plain) into a Parquet table.
+
+    Header lines are skipped per file and a malformed row fails the load.
+    ``mode='overwrite'`` replaces the table's rows instead of appending.
+    Returns the table.
+    """
+    from starlane.sources.readers import csv_skip_lines
+
+    rows = csv_skip_lines(spark, prefix, schema, skip_rows, sep=sep)
+    rows.write.mode(mode).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def reload_table(spark: SparkSession, path_template: str, params: dict, path: str,
+                 schema: T.StructType, sep: str = ",", skip_rows: int = 1) -> DataFrame:
+    """Delete all rows of the table at ``path``, then load the CSV at the templated path."""
+    return csv_bulk_load(spark, path_template.format(**params), path, schema, sep=sep,
+                         skip_rows=skip_rows, mode="overwrite")
