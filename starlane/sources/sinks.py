@@ -23,12 +23,15 @@ def partitioned_sink(df: DataFrame, path: str, by: Sequence[str],
                      dynamic: bool = False) -> None:
     """Overwrite a Parquet table partitioned by ``by``.
 
-    Rows are range-partitioned on the partition columns first, so each task
-    writes a contiguous run of partition folders (few files per folder) and a
-    huge partition value is split over several tasks instead of one.  With
-    ``dynamic`` only the partitions present in ``df`` are replaced.
+    Rows are range-partitioned on the partition columns and then on a hash of
+    the other columns, so each task writes a contiguous run of partition
+    folders (few files per folder) and a large partition value, such as one
+    month of facts, is split over many tasks instead of one.  With ``dynamic``
+    only the partitions present in ``df`` are replaced.
     """
-    ranged = df.repartitionByRange(*[F.col(c) for c in by])
+    rest = [F.col(c) for c in df.columns if c not in by]
+    spread = [F.xxhash64(*rest)] if rest else []
+    ranged = df.repartitionByRange(*[F.col(c) for c in by], *spread)
     writer = ranged.sortWithinPartitions(*by).write.mode("overwrite").partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
