@@ -207,3 +207,80 @@ SELECT ROW_NUMBER() OVER (ORDER BY ts NULLS FIRST, sessionId NULLS FIRST, itemIn
        itemInSession AS item_in_session, song, artist
 FROM listen_events WHERE page = 'NextSong'
 """
+
+
+# --- load and catalog audits, daily activity ---------------------------------------------
+
+def _file_date():
+    return F.to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})-events", 1))
+
+
+def late_arrivals_of(log: DataFrame) -> DataFrame:
+    """Rows that arrived in a file dated after their own UTC day, per (file, event day).
+
+    These are the earlier days a file patches, i.e. the days whose counts an
+    incremental load must revise when the file arrives.
+    """
+    day = F.to_date(epoch_ms_to_timestamp("ts"))
+    late = log.select("log_file", _file_date().alias("file_date"), day.alias("event_date")) \
+        .where(F.col("event_date") < F.col("file_date"))
+    return (late.groupBy("log_file", "file_date", "event_date")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("lag_days", F.datediff("file_date", "event_date")))
+
+
+def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return late_arrivals_of(read_table(spark, sf_dir, "listen_events"))
+
+
+LATE_ARRIVALS_SQL = r"""
+WITH r AS (
+  SELECT log_file, CAST(regexp_extract(log_file, '(\d{4}-\d{2}-\d{2})-events', 1) AS DATE) AS file_date,
+         CAST(epoch_ms(ts) AS DATE) AS event_date
+  FROM listen_events)
+SELECT log_file, file_date, event_date, COUNT(*) AS n_rows,
+       CAST(date_diff('day', event_date, file_date) AS INT) AS lag_days
+FROM r WHERE event_date < file_date GROUP BY 1, 2, 3
+"""
+
+
+def unmatched_plays_of(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Played (artist, song) pairs with no catalog record of that title and artist name.
+
+    Plays are counted per pair first, so the anti join sees one row per pair.
+    """
+    counts = (plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+              .groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays")))
+    known = catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"))
+    return counts.join(known, ["artist", "song"], "left_anti")
+
+
+def unmatched_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return unmatched_plays_of(read_table(spark, sf_dir, "listen_events"),
+                              read_table(spark, sf_dir, "song_catalog"))
+
+
+UNMATCHED_PLAYS_SQL = """
+SELECT artist, song, COUNT(*) AS plays FROM listen_events e
+WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM song_catalog c WHERE c.artist_name = e.artist AND c.title = e.song)
+GROUP BY artist, song
+"""
+
+
+def daily_active_users_of(log: DataFrame) -> DataFrame:
+    """Distinct listeners (known user ids with a play) per UTC day and level."""
+    p = plays(log).where(F.col("userId").isNotNull() & (F.col("userId") != F.lit("")))
+    return (p.groupBy(F.to_date(epoch_ms_to_timestamp("ts")).alias("day"), "level")
+            .agg(F.count_distinct("userId").alias("users")))
+
+
+def daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return daily_active_users_of(read_table(spark, sf_dir, "listen_events"))
+
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, level, COUNT(DISTINCT userId) AS users
+FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
+GROUP BY 1, 2
+"""

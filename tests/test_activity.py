@@ -16,6 +16,9 @@ CASES = [
     (A.lower_song_titles, A.LOWER_SONG_TITLES_SQL, False),
     (A.log_load_manifest, A.LOAD_MANIFEST_SQL, False),
     (A.songplay_dense_ids, A.SONGPLAY_DENSE_IDS_SQL, False),
+    (A.late_arrivals, A.LATE_ARRIVALS_SQL, False),
+    (A.unmatched_plays, A.UNMATCHED_PLAYS_SQL, False),
+    (A.daily_active_users, A.DAILY_ACTIVE_USERS_SQL, False),
 ]
 
 
