@@ -11,7 +11,7 @@ Layout
 ``sources``    readers and writers (JSON/CSV/text trees, Parquet, bucketed tables)
 ``functions``  column expressions (epoch times, calendar parts, byte-limited text)
 ``operators``  reusable DataFrame operators (keyed writes, ids, checks, segments)
-``plans``      the jobs and queries, each beside its DuckDB reference SQL
+``plans``      the jobs and queries, each beside its DuckDB SQL
 ``streaming``  incremental loads with Structured Streaming
 """
 

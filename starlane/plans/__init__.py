@@ -1 +1 @@
-"""The jobs and queries.  Each module keeps a query's DuckDB reference SQL beside it."""
+"""The jobs and queries.  Each module keeps DuckDB SQL stating a query's result beside it."""

@@ -121,7 +121,7 @@ def large_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return large_purchases_of(_tx(spark, sf_dir), 30)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------
 
 _TX_SQL = "tx AS (SELECT DISTINCT * FROM album_purchases)"
 

@@ -131,7 +131,7 @@ def song_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
     return song_listeners_of(_events(spark, sf_dir))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------
 
 def _last_sql(keys: str, values: str, where: str = "") -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in

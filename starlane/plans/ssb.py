@@ -187,7 +187,7 @@ def ssb_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
                                    run_dir(spark, "ssb_daily_revenue"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------
 
 _LO = """lo AS (SELECT l.*, o.* FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey)"""
 

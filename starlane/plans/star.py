@@ -336,7 +336,7 @@ def plays_by_weekday_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.orderBy(F.desc("plays"), "weekday", "hour")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------
 
 _SONG_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in SONG_ORDER)
 _USER_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in USER_EVENT_ORDER)

@@ -177,7 +177,7 @@ def trip_station_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return station_orphans_of(_trips(spark, sf_dir), read_table(spark, sf_dir, "bike_stations"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------
 
 _TRAFFIC_SQL = """
 WITH t AS ({src}),

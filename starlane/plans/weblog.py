@@ -91,7 +91,7 @@ def largest_responses(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFram
     return req.orderBy(F.desc_nulls_last("content_size"), F.asc("endpoint")).limit(k)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------
 
 _PARSED_SQL = r"""
 parsed AS (

@@ -1,4 +1,4 @@
-"""Activity-log queries against their DuckDB reference SQL, on sf0.01 and on odd rows."""
+"""Activity-log queries against their DuckDB SQL, on sf0.01 and on odd rows."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Benchmark, web-log, post, payment and quality queries against DuckDB reference SQL."""
+"""Benchmark, web-log, post, payment and quality queries against DuckDB SQL."""
 
 import pytest
 

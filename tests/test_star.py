@@ -1,4 +1,4 @@
-"""The three star profiles against their DuckDB reference SQL, on sf0.01 and on odd rows."""
+"""The three star profiles against their DuckDB SQL, on sf0.01 and on odd rows."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Trip, sales and album-library queries against DuckDB reference SQL."""
+"""Trip, sales and album-library queries against DuckDB SQL."""
 
 import pytest
 from pyspark.sql import functions as F
