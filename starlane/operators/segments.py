@@ -6,11 +6,17 @@ last marker form one open stretch.  Two members share a stretch exactly when
 they share that closing marker, so the stretch id is the closing marker's
 order key, found with an as-of lookup.
 
-One entity may hold a large share of all events, so the history is never
-sorted as one window partition.  It is cut into time buckets: a window per
-(entity, bucket) finds the closing marker inside the bucket, and a window
-over the small one-row-per-(entity, bucket) summary carries the first marker
-of later buckets.  The biggest sort is one entity-bucket.
+One entity may hold a large share of all events, so its history is never
+sorted as one window partition:
+
+1. Events equal on (entity, order key) collapse into one row carrying their
+   member count, so repeated copies cost one row.
+2. The rows are range-partitioned on (entity, order key).  Boundaries come
+   from the data, so a heavy entity spans many partitions, and the rows are
+   checkpointed so every later step sees the same partition of each row.
+3. A window per (entity, partition) finds the closing marker inside the
+   partition; a window over the small one-row-per-(entity, partition)
+   summary carries the first marker of later partitions.
 """
 
 from __future__ import annotations
@@ -20,45 +26,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlane.session import checkpoint_root
+
 
-def stretch_sizes(events: DataFrame, entity: str, order: Sequence[str], time_col: str,
-                  is_marker: Column, is_member: Column, inclusive: bool,
-                  bucket_width: int = 3_600_000) -> DataFrame:
+def stretch_sizes(events: DataFrame, entity: str, order: Sequence[str], is_marker: Column,
+                  is_member: Column, inclusive: bool, partitions: int | None = None) -> DataFrame:
     """Members per (entity, stretch); stretches without members do not appear.
 
-    ``order`` is the ascending order of one entity's events; its first column
-    is ``time_col``, a number cut into buckets of ``bucket_width``.  With
-    ``inclusive`` (order on ``time_col`` alone) a marker at the same time as a
-    member closes that member's stretch; otherwise only strictly later
-    markers do.  Returns ``entity``, ``stretch`` (the closing marker's key,
-    NULL for the open stretch) and ``members``.
+    ``order`` is the ascending order of one entity's events.  With
+    ``inclusive`` a marker whose order key equals a member's closes that
+    member's stretch (RANGE semantics over ties); otherwise only strictly
+    later markers do.  Returns ``entity``, ``stretch`` (the closing marker's
+    key, NULL for the open stretch) and ``members``.
     """
-    if inclusive and list(order) != [time_col]:
-        raise ValueError("inclusive stretches order by the time column alone")
-    ev = (events
-          .select(F.col(entity).alias("_e"), *order,
-                  is_marker.alias("_marker"), is_member.alias("_member"))
-          .where(F.col("_marker") | F.col("_member"))
-          .withColumn("_b", F.floor(F.col(time_col) / F.lit(bucket_width)))
-          .withColumn("_mk", F.when(F.col("_marker"), F.struct(*[F.col(c) for c in order]))))
+    spark = events.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = list(order)
+    keyed = (events.select(F.col(entity).alias("_e"), *order,
+                           is_marker.alias("_marker"), is_member.alias("_member"))
+             .where(F.col("_marker") | F.col("_member")))
+    # 1. One row per distinct (entity, order key): member count and whether a marker is there.
+    rows = keyed.groupBy("_e", *order).agg(
+        F.count_if("_member").alias("_n"), F.max(F.col("_marker").cast("int")).alias("_m"))
+    # 2. Data-driven ranges over (entity, order key), pinned by a checkpoint.
+    sort_keys = [F.col("_e").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
+    ranged = (rows.repartitionByRange(partitions, *sort_keys)
+              .withColumn("_p", F.spark_partition_id())
+              .withColumn("_k", F.struct(*[F.col(c) for c in order])))
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
 
-    # Growing frames, from the bucket's latest event back to this one: O(n) per partition.
-    if inclusive:
-        w = (Window.partitionBy("_e", "_b").orderBy(F.col(time_col).desc())
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        w = (Window.partitionBy("_e", "_b").orderBy(*[F.col(c).desc() for c in order])
-             .rowsBetween(Window.unboundedPreceding, -1))
-    members = ev.withColumn("_here", F.min("_mk").over(w)).where(F.col("_member"))
+    mk = F.when(F.col("_m") == 1, F.col("_k"))
+    desc = Window.partitionBy("_e", "_p").orderBy(*[F.col(c).desc() for c in order])
+    # Growing frames, from the partition's latest key back to this one: O(n) per partition.
+    frame = (desc.rowsBetween(Window.unboundedPreceding, Window.currentRow) if inclusive
+             else desc.rowsBetween(Window.unboundedPreceding, -1))
+    members = (ranged.withColumn("_here", F.min(mk).over(frame))
+               .where(F.col("_n") > 0).select("_e", "_p", "_n", "_here"))
 
-    summary = ev.groupBy("_e", "_b").agg(F.min("_mk").alias("_first"))
-    later = (Window.partitionBy("_e").orderBy(F.col("_b").desc())
+    summary = ranged.groupBy("_e", "_p").agg(F.min(mk).alias("_first"))
+    later = (Window.partitionBy("_e").orderBy(F.col("_p").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.select(F.col("_e").alias("_ce"), F.col("_b").alias("_cb"),
+    carried = summary.select(F.col("_e").alias("_ce"), F.col("_p").alias("_cp"),
                              F.min("_first").over(later).alias("_later"))
 
     joined = members.join(
-        carried, members["_e"].eqNullSafe(carried["_ce"]) & (members["_b"] == carried["_cb"]))
+        carried, members["_e"].eqNullSafe(carried["_ce"]) & (members["_p"] == carried["_cp"]))
     stretch = F.coalesce(F.col("_here"), F.col("_later"))
     return (joined.groupBy(F.col("_e").alias(entity), stretch.alias("stretch"))
-            .agg(F.count(F.lit(1)).alias("members")))
+            .agg(F.sum("_n").alias("members")))

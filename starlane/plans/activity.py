@@ -118,7 +118,7 @@ def songs_between_home_of(log: DataFrame, frame: str = "range") -> DataFrame:
         order, inclusive = ["ts", "itemInSession", "sessionId"], False
     else:
         raise ValueError(f"unknown frame {frame!r}")
-    sizes = stretch_sizes(log, "userId", order, "ts", is_marker=is_home(), is_member=is_play(),
+    sizes = stretch_sizes(log, "userId", order, is_marker=is_home(), is_member=is_play(),
                           inclusive=inclusive)
     return sizes.agg(F.avg("members").cast("double").alias("avg_songs"))
 

@@ -55,7 +55,7 @@ def _brute_stretches(rows, inclusive):
     return sorted(out.values())
 
 
-def test_stretches_match_brute_force_across_buckets(spark):
+def test_stretches_match_brute_force_across_partitions(spark):
     import random
 
     rnd = random.Random(7)
@@ -67,8 +67,8 @@ def test_stretches_match_brute_force_across_buckets(spark):
         rows.append((user, ts, i, rnd.choice(["P", "P", "P", "H", "X"])))
     df = spark.createDataFrame(rows, "user string, ts long, item long, kind string")
     for inclusive, order in ((True, ["ts"]), (False, ["ts", "item"])):
-        sizes = stretch_sizes(df, "user", order, "ts", F.col("kind") == "H", F.col("kind") == "P",
-                              inclusive=inclusive, bucket_width=7000)
+        sizes = stretch_sizes(df, "user", order, F.col("kind") == "H", F.col("kind") == "P",
+                              inclusive=inclusive, partitions=6)
         got = sorted(r.members for r in sizes.collect())
         assert got == _brute_stretches(rows, inclusive)
 

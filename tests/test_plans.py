@@ -65,6 +65,6 @@ def test_history_windows_are_not_one_task(spark, fn):
         if re.match(r"^\(\d+\) Window$", line):
             args = next(x for x in text[i:] if x.startswith("Arguments:"))
             specs.append(re.search(r" AS [^\]]*\], \[([^\]]*)\], \[", args).group(1))
-    # Every window is partitioned; the per-event window is cut by user and time bucket.
+    # Every window is partitioned; the per-event window is cut by user and key range.
     assert specs and all(specs)
-    assert any("_e#" in p and "_b#" in p for p in specs)
+    assert any("_e#" in p and "_p#" in p for p in specs)
