@@ -23,17 +23,61 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+# Largest number of rows one join key may send to one task before it is split.
+MAX_ROWS_PER_KEY = 4_000_000
+
+
+def skew_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
+              lookup_keys: Sequence[str], how: str = "inner",
+              max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+    """Equi-join that splits any key holding more than ``max_rows_per_key`` fact rows.
+
+    One aggregation over the fact keys finds the hot keys and how many ways
+    to split each (``ceil(rows / max_rows_per_key)``).  That table has at most
+    ``rows / max_rows_per_key`` entries, a proven bound, so it is broadcast.
+    Fact rows of a hot key are spread over its salts by a row hash; lookup
+    rows of a hot key are repeated once per salt; every other row uses salt 0.
+    The result is the plain join's, whatever salt a row gets.  ``how`` is
+    ``inner`` or ``left``.
+    """
+    hk = [f"_hk{i}" for i in range(len(fact_keys))]
+    counts = facts.groupBy(*[F.col(k).alias(h) for k, h in zip(fact_keys, hk)]).agg(
+        F.count(F.lit(1)).alias("_cnt"))
+    hot = F.broadcast(counts.where(F.col("_cnt") > max_rows_per_key).select(
+        *hk, F.ceil(F.col("_cnt") / max_rows_per_key).cast("int").alias("_salts")))
+
+    def mark(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cond = [df[k] == hot[h] for k, h in zip(keys, hk)]
+        return df.join(hot, cond, "left").drop(*hk)
+
+    spread = F.xxhash64(*[F.col(c) for c in facts.columns], F.monotonically_increasing_id())
+    f = mark(facts, fact_keys).withColumn(
+        "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(spread, F.col("_salts"))).otherwise(0)
+    ).drop("_salts")
+    salts = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0).cast("bigint"),
+                                                         F.col("_salts").cast("bigint") - 1)) \
+        .otherwise(F.array(F.lit(0).cast("bigint")))
+    lk = [f"_lk{i}" for i in range(len(lookup_keys))]
+    lu = mark(lookup, lookup_keys).withColumn("_lsalt", F.explode(salts)).drop("_salts")
+    lu = lu.select(*[F.col(c) for c in lookup.columns if c not in lookup_keys],
+                   *[F.col(k).alias(a) for k, a in zip(lookup_keys, lk)], "_lsalt")
+    cond = [f[k] == lu[a] for k, a in zip(fact_keys, lk)] + [f["_salt"] == lu["_lsalt"]]
+    return f.join(lu, cond, how).drop("_salt", "_lsalt", *lk)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
-                lookup_keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+                lookup_keys: Sequence[str], values: Sequence[str],
+                max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
     """Left join that adds at most one lookup match per fact row (NULLs on a miss).
 
     The lookup is reduced to one row per key first (the smallest value tuple),
-    so a repeated key cannot multiply facts.
+    so a repeated key cannot multiply facts; hot fact keys are split (see
+    ``skew_join``).
     """
-    one = (lookup.groupBy(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(lookup_keys)])
+    one = (lookup.groupBy(*[F.col(k).alias(f"_v{i}") for i, k in enumerate(lookup_keys)])
            .agg(F.min(F.struct(*values)).alias("_v")))
-    cond = [facts[f] == one[f"_lk{i}"] for i, f in enumerate(fact_keys)]
-    joined = facts.join(one, cond, "left")
+    joined = skew_join(facts, one, fact_keys, [f"_v{i}" for i in range(len(lookup_keys))], "left",
+                       max_rows_per_key)
     return joined.select(*facts.columns, *[F.col("_v")[v].alias(v) for v in values])
 
 

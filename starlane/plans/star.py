@@ -31,7 +31,7 @@ from starlane.functions import (
 )
 from starlane.operators.ids import unique_ids
 from starlane.operators.keyed import first_per_key
-from starlane.operators.relational import lookup_join
+from starlane.operators.relational import lookup_join, skew_join
 from starlane.session import read_table, run_dir
 from starlane.sources.sinks import replace_table
 
@@ -179,7 +179,7 @@ def fact_songplays_warehouse_of(staged_events: DataFrame, staged_songs: DataFram
         F.col("ts").alias("start_time"), "user_id", "level", "session_id", "location",
         "user_agent", "song", "artist")
     s = staged_songs.select("title", "artist_name", "song_id", "artist_id").distinct()
-    joined = p.join(s, (p["song"] == s["title"]) & (p["artist"] == s["artist_name"]))
+    joined = skew_join(p, s, ["song", "artist"], ["title", "artist_name"])
     facts = joined.select(*FACT_COLUMNS[1:]).distinct()
     return unique_ids(facts, "songplay_id").select(*FACT_COLUMNS)
 
@@ -226,7 +226,7 @@ def fact_songplays_lake_of(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"), F.col("userId").alias("user_id"),
         epoch_ms_to_second("ts").alias("start_time")).distinct()
     s = songs.select("song_id", "title", "artist_id", "artist_name").distinct()
-    joined = p.join(s, ["title", "artist_name"])
+    joined = skew_join(p, s, ["title", "artist_name"], ["title", "artist_name"])
     facts = joined.select(*LAKE_FACT_COLUMNS[1:-2], F.year("start_time").alias("year"),
                           F.month("start_time").alias("month")).distinct()
     return unique_ids(facts, "songplay_id").select(*LAKE_FACT_COLUMNS)
@@ -317,8 +317,10 @@ def star_top_artists(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame
     staged = stage_songs(_catalog(spark, sf_dir))
     facts = fact_songplays_warehouse_of(stage_events(_log(spark, sf_dir)), staged)
     artists = dim_artists_warehouse_of(staged).select("artist_id", F.col("name").alias("artist_name"))
-    counts = (facts.select("artist_id").join(artists, "artist_id")
-              .groupBy("artist_name").agg(F.count(F.lit(1)).alias("plays")))
+    # Facts are counted per artist id before the join, so a very popular artist is one row.
+    per_id = facts.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (per_id.join(artists, "artist_id")
+              .groupBy("artist_name").agg(F.sum("_n").alias("plays")))
     return counts.orderBy(F.desc("plays"), F.asc("artist_name")).limit(k)
 
 

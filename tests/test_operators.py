@@ -111,3 +111,17 @@ def test_csv_round_trip_keeps_nulls_empty_strings_and_quotes(spark, scratch_dir)
     values = [r.value for r in lines]
     assert '"","","say ""hi"", ok","  pad  "' in values
     assert all(v.startswith('"') and v.endswith('"') for v in values)
+
+
+def test_skew_join_splits_hot_keys_without_changing_the_result(spark):
+    # Made-up facts: key 1 is hot (most rows, with exact copies), key 3 has no match, one NULL key.
+    facts = spark.createDataFrame([(1, i % 4) for i in range(60)] + [(2, 0), (3, 1), (None, 2)],
+                                  "k int, v int")
+    lookup = spark.createDataFrame([(1, "one"), (1, "uno"), (2, "two")], "lk int, name string")
+    for how in ("inner", "left"):
+        plain = facts.join(lookup, facts["k"] == lookup["lk"], how).drop("lk")
+        salted = relational.skew_join(facts, lookup, ["k"], ["lk"], how, max_rows_per_key=7)
+        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    one = relational.lookup_join(facts, lookup, ["k"], ["lk"], ["name"], max_rows_per_key=5)
+    assert one.count() == facts.count()
+    assert {tuple(r) for r in one.where("k = 1").select("name").distinct().collect()} == {("one",)}
