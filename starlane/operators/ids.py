@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlane.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
 
@@ -33,11 +35,11 @@ def dense_ids(df: DataFrame, name: str, order: Sequence[Column | str],
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    from starlane.session import checkpoint_root
-
+    # A last key that differs between equal rows lets a run of copies span partitions.
+    keys = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order] + [F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(partitions, *keys).sortWithinPartitions(*keys))
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).drop("_tie")
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
     pid = F.shiftright("_mid", _LOCAL_BITS)

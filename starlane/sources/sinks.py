@@ -29,8 +29,9 @@ def partitioned_sink(df: DataFrame, path: str, by: Sequence[str],
     month of facts, is split over many tasks instead of one.  With ``dynamic``
     only the partitions present in ``df`` are replaced.
     """
+    # The row id makes copies of one row hash apart, so they too can spread.
     rest = [F.col(c) for c in df.columns if c not in by]
-    spread = [F.xxhash64(*rest)] if rest else []
+    spread = [F.xxhash64(*rest, F.monotonically_increasing_id())]
     ranged = df.repartitionByRange(*[F.col(c) for c in by], *spread)
     writer = ranged.sortWithinPartitions(*by).write.mode("overwrite").partitionBy(*by)
     if dynamic:
