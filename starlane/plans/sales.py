@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.operators.ids import unique_ids
+from starlane.operators.relational import skew_join
 from starlane.session import read_table, run_dir
 from starlane.sources.sinks import replace_table
 
@@ -39,7 +40,7 @@ def normalize_3nf(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(employees, transactions): cashier names move to an employee table with unique ids."""
     employees = unique_ids(tx.select(F.col("cashier_name").alias("employee_name")).distinct(),
                            "employee_id").select("employee_id", "employee_name")
-    out = tx.join(employees, tx["cashier_name"] == employees["employee_name"]).select(
+    out = skew_join(tx, employees, ["cashier_name"], ["employee_name"]).select(
         "transaction_id", "customer_name", "employee_id", "year")
     return employees, out
 
@@ -96,7 +97,7 @@ def normalize_3nf_cashiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     tx = _tx(spark, sf_dir)
     employees, _ = normalize_3nf(tx)
     stored = replace_table(employees, "employees", run_dir(spark, "normalize_3nf"))
-    return tx.join(stored, tx["cashier_name"] == stored["employee_name"]).select(
+    return skew_join(tx, stored, ["cashier_name"], ["employee_name"]).select(
         "transaction_id", "customer_name", "employee_id", "year")
 
 

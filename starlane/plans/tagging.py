@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.operators.relational import skew_join
 from starlane.plans.posts import tagged_words
 from starlane.session import read_table
 
@@ -59,7 +60,8 @@ def tag_titles(titles: DataFrame, keys: list[str], text: str, lexicon: DataFrame
     words = (titles.where(F.col(text).isNotNull())
              .select(*keys, F.posexplode(tokens).alias("pos", "word"))
              .withColumn("shape", word_shape(F.col("word"))))
-    tagged = (words.join(lexicon, "word", "left")
+    # Common words are hot keys; skew_join splits them over several tasks.
+    tagged = (skew_join(words, lexicon, ["word"], ["word"], "left")
               .join(F.broadcast(shapes), "shape", "left")  # one row per shape class
               .withColumn("result", F.coalesce("word_tag", "shape_tag", F.lit("NN"))))
     grouped = tagged.groupBy(*keys).agg(
