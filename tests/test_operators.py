@@ -3,6 +3,7 @@
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,3 +126,22 @@ def test_skew_join_splits_hot_keys_without_changing_the_result(spark):
     one = relational.lookup_join(facts, lookup, ["k"], ["lk"], ["name"], max_rows_per_key=5)
     assert one.count() == facts.count()
     assert {tuple(r) for r in one.where("k = 1").select("name").distinct().collect()} == {("one",)}
+
+
+def test_star_key_checks_fail_on_repeated_or_dangling_keys(spark):
+    from starlane.operators.quality import DataQualityError
+    from starlane.plans.star_jobs import check_upsert_star
+
+    # Made-up star: song 's1' appears twice and a fact points at a missing artist.
+    songs = spark.createDataFrame([("s1",), ("s1",)], "song_id string")
+    artists = spark.createDataFrame([("a1",)], "artist_id string")
+    users = spark.createDataFrame([(1,)], "user_id long")
+    time_ = spark.createDataFrame([(1,)], "start_time long")
+    facts = spark.createDataFrame([(1, "s1", "a9")], "songplay_id long, song_id string, artist_id string")
+    tables = {"songs": songs, "artists": artists, "users": users, "time": time_, "songplays": facts}
+    with pytest.raises(DataQualityError) as err:
+        check_upsert_star(tables)
+    assert "songs.song_id" in str(err.value) and "artist_id -> artists" in str(err.value)
+    tables["songs"] = songs.distinct()
+    tables["songplays"] = facts.withColumn("artist_id", F.lit("a1"))
+    check_upsert_star(tables)
