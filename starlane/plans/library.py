@@ -23,12 +23,13 @@ def query_table(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
     return any_per_key(df, keys, values).select(*keys, *values)
 
 
-def store_query_table(table: DataFrame, name: str, location: str, partition_key: Sequence[str],
+def store_query_table(table: DataFrame, name: str, root: str, partition_key: Sequence[str],
                       clustering: Sequence[str], buckets: int | None = None) -> DataFrame:
-    """Store a keyed table bucketed on its partition key and sorted by its clustering columns."""
+    """Store a keyed table (a new version under ``root``) bucketed on its partition key and
+    sorted by its clustering columns."""
     if buckets is None:
         buckets = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return clustered_sink(table, name, location, buckets, partition_key,
+    return clustered_sink(table, name, root, buckets, partition_key,
                           list(partition_key) + list(clustering))
 
 

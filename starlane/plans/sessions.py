@@ -18,7 +18,7 @@ from starlane.plans.library import store_query_table
 from starlane.schemas import LOG_EVENT_CSV
 from starlane.session import read_table
 from starlane.sources.readers import csv_scan
-from starlane.sources.sinks import csv_sink
+from starlane.sources.sinks import csv_sink, new_version
 
 CONSOLIDATED_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length",
                         "level", "location", "sessionId", "song", "userId"]
@@ -93,16 +93,16 @@ def session_tables_job(spark: SparkSession, csv_root: str, out_root: str) -> Dat
     Tables are replaced on every run; replaying files already loaded yields
     the same keys and the same last-wins values.  Returns row counts.
     """
-    events = consolidate_events(spark, csv_root, f"{out_root}/event_datafile")
-    consolidated = spark.read.option("header", "true").csv(f"{out_root}/event_datafile")
+    datafile = new_version(out_root, "event_datafile")
+    events = consolidate_events(spark, csv_root, datafile)
+    consolidated = spark.read.option("header", "true").csv(datafile)
     events = events.cache()
-    item = store_query_table(session_item_of(events), "session_item", f"{out_root}/session_item",
+    item = store_query_table(session_item_of(events), "session_item", out_root,
                              ["session_id"], ["item_in_session"])
-    playlist = store_query_table(session_playlist_of(events), "session_playlist",
-                                 f"{out_root}/session_playlist", ["user_id", "session_id"],
-                                 ["item_in_session"])
-    listeners = store_query_table(song_listeners_of(events), "song_listeners",
-                                  f"{out_root}/song_listeners", ["song"], ["user_id"])
+    playlist = store_query_table(session_playlist_of(events), "session_playlist", out_root,
+                                 ["user_id", "session_id"], ["item_in_session"])
+    listeners = store_query_table(song_listeners_of(events), "song_listeners", out_root,
+                                  ["song"], ["user_id"])
     counts = row_counts({"event_datafile": consolidated, "session_item": item,
                          "session_playlist": playlist, "song_listeners": listeners}).cache()
     counts.count()

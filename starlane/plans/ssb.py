@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from starlane.session import read_table, run_dir
 from starlane.sources.readers import csv_scan
-from starlane.sources.sinks import clustered_sink
+from starlane.sources.sinks import clustered_sink, replace_table
 
 
 def _ntz(text: str):
@@ -120,10 +120,9 @@ def colocated_daily_revenue(spark: SparkSession, lineitem: DataFrame, orders: Da
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = line_orders(lineitem, orders, ["l_partkey", "l_extendedprice", "l_discount"],
                         ["o_orderdate"])
-    lo = clustered_sink(lines, "lineorder_by_part", f"{root}/lineorder", buckets, ["l_partkey"],
-                        ["l_partkey"])
+    lo = clustered_sink(lines, "lineorder_by_part", root, buckets, ["l_partkey"], ["l_partkey"])
     parts = clustered_sink(part.where(F.col("p_partkey").isNotNull()).select("p_partkey"),
-                           "part_by_key", f"{root}/part", buckets, ["p_partkey"], ["p_partkey"])
+                           "part_by_key", root, buckets, ["p_partkey"], ["p_partkey"])
     kept = lo.join(parts, lo["l_partkey"] == parts["p_partkey"], "left_semi")
     out = (kept.groupBy(F.to_date("o_orderdate").alias("order_date"))
            .agg(F.sum(F.col("l_extendedprice") * F.col("l_discount")).alias("revenue")))
@@ -147,17 +146,14 @@ def load_star(spark: SparkSession, sources: Mapping[str, tuple[str, T.StructType
     counted = {}
     for name, (prefix, schema) in sources.items():
         rows = csv_scan(spark, prefix, schema, sep=sep, header=False, failfast=True)
-        plain = f"{root}/plain/{name}"
-        rows.write.mode("overwrite").parquet(plain)
-        counted[(name, "plain")] = spark.read.parquet(plain)
+        plain = replace_table(rows, f"{name}_plain", root)
+        counted[(name, "plain")] = plain
         if name in colocate:
             key, sort = colocate[name]
-            stored = clustered_sink(spark.read.parquet(plain), f"{name}_colocated",
-                                    f"{root}/colocated/{name}", buckets, [key], [sort] if sort else None)
+            stored = clustered_sink(plain, f"{name}_colocated", root, buckets, [key],
+                                    [sort] if sort else None)
         else:
-            copy = f"{root}/colocated/{name}"
-            spark.read.parquet(plain).write.mode("overwrite").parquet(copy)
-            stored = spark.read.parquet(copy)
+            stored = replace_table(plain, f"{name}_colocated", root)
         counted[(name, "colocated")] = stored
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), F.lit(lay).alias("layout"), "row_count")

@@ -11,13 +11,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starlane.operators.quality import check_foreign_key, check_has_rows, gate
 from starlane.schemas import STATION, TRIP
 from starlane.session import read_table, run_dir
 from starlane.sources.readers import csv_scan
-from starlane.sources.sinks import partitioned_sink, replace_table, reset_tables
+from starlane.sources.sinks import replace_partitions, replace_table, reset_tables
 
 TRAFFIC_COLUMNS = ["station_id", "station_name", "num_departures", "num_arrivals"]
 
@@ -100,32 +99,34 @@ def load_check_derive(spark: SparkSession, trips_csv: str, stations_csv: str, ro
     return replace_table(station_traffic_of(trips), "station_traffic", root)
 
 
-def month_paths(template: str, first: str, last: str) -> list[str]:
-    """Paths of the monthly slices ``first``..``last`` (``YYYY-MM``, inclusive)."""
+def month_range(first: str, last: str) -> list[dict[str, int]]:
+    """``{year, month}`` of every month from ``first`` to ``last`` (``YYYY-MM``, inclusive)."""
     y, m = map(int, first.split("-"))
     ly, lm = map(int, last.split("-"))
     out = []
     while (y, m) <= (ly, lm):
-        out.append(template.format(year=y, month=m))
+        out.append({"year": y, "month": m})
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
 
 
-def monthly_backfill(spark: SparkSession, template: str, table: str, first: str, last: str) -> None:
-    """Load the monthly CSV slices of a range into a (year, month)-partitioned table.
+def month_paths(template: str, first: str, last: str) -> list[str]:
+    """Paths of the monthly slices ``first``..``last``, from a ``{year}``/``{month}`` template."""
+    return [template.format(**ym) for ym in month_range(first, last)]
+
+
+def monthly_backfill(spark: SparkSession, template: str, name: str, root: str,
+                     first: str, last: str) -> DataFrame:
+    """Load the monthly CSV slices of a range into table ``name``, partitioned by year and month.
 
-    All slices are read in one scan; only the partitions being loaded are
-    replaced, so rerunning a month or an overlapping range never duplicates.
+    All slices are read in one scan and written as a new version; each month
+    of the range is then pointed at its new folder, so rerunning a month or an
+    overlapping range replaces those months and never duplicates rows.  The
+    year and month come from each trip's start time.  Returns the table.
     """
     rows = csv_scan(spark, month_paths(template, first, last), TRIP, failfast=True)
     rows = rows.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    partitioned_sink(rows, table, ["year", "month"], dynamic=True)
-
-
-def read_backfilled(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType(TRIP.fields + [T.StructField("year", T.IntegerType()),
-                                         T.StructField("month", T.IntegerType())])
-    return spark.read.schema(schema).parquet(table)
+    return replace_partitions(rows, name, root, ["year", "month"], month_range(first, last))
 
 
 # --- registered queries over the input tables ---------------------------------------------------

@@ -1,52 +1,56 @@
 """Writers: plain and partitioned Parquet, quoted CSV, replaceable and bucketed tables.
 
-Replacement never overwrites a folder that the same plan reads: a new
-version is written to a fresh folder and the catalog table is pointed at it.
+No writer deletes data.  Plain sinks refuse to write into an existing folder;
+a table is replaced by writing a new version into a fresh folder and pointing
+the catalog table (or one of its partitions) at it, so readers of the old
+version keep their files and a failed write never damages the table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlane.sources.readers import csv_skip_lines
 
-def parquet_sink(df: DataFrame, path: str) -> None:
-    """Overwrite an unpartitioned Parquet table."""
-    df.write.mode("overwrite").parquet(path)
 
+def new_version(root: str, name: str) -> str:
+    """A fresh folder for the next version of table ``name`` under ``root``."""
+    return f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
 
-def partitioned_sink(df: DataFrame, path: str, by: Sequence[str],
-                     dynamic: bool = False) -> None:
-    """Overwrite a Parquet table partitioned by ``by``.
+
+def parquet_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an unpartitioned Parquet table into a new folder (or append with ``mode='append'``)."""
+    df.write.mode(mode).parquet(path)
+
+
+def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write a Parquet table partitioned by ``by`` into a new folder.
 
     Rows are range-partitioned on the partition columns and then on a hash of
-    the other columns, so each task writes a contiguous run of partition
-    folders (few files per folder) and a large partition value, such as one
-    month of facts, is split over many tasks instead of one.  With ``dynamic``
-    only the partitions present in ``df`` are replaced.
+    each row, so each task writes a contiguous run of partition folders (few
+    files per folder) and a large partition value, such as one month of
+    facts, is split over many tasks instead of one.
     """
     # The row id makes copies of one row hash apart, so they too can spread.
     rest = [F.col(c) for c in df.columns if c not in by]
     spread = [F.xxhash64(*rest, F.monotonically_increasing_id())]
     ranged = df.repartitionByRange(*[F.col(c) for c in by], *spread)
-    writer = ranged.sortWithinPartitions(*by).write.mode("overwrite").partitionBy(*by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    ranged.sortWithinPartitions(*by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = True,
-             header: bool = True, compression: str | None = None) -> None:
+             header: bool = True, compression: str | None = None, mode: str = "errorifexists") -> None:
     """UTF-8 CSV with a header, every field quoted, quotes doubled, no trimming.
 
     With ``quote_all`` a NULL is written like the empty string (``""``); without
     it a NULL is an empty unquoted field and '' is ``""``, so both read back.
     """
-    writer = (df.write.mode("overwrite")
+    writer = (df.write.mode(mode)
               .option("header", str(header).lower()).option("sep", sep)
               .option("quote", '"').option("escape", '"').option("quoteAll", str(quote_all).lower())
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -56,53 +60,105 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = True,
     writer.csv(path)
 
 
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, T.DataType]]:
     return [(f.name, f.dataType) for f in schema.fields]
 
 
-def _point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    """Point catalog table ``name`` at ``location`` (recreated if its columns changed)."""
-    quoted = ".".join(f"`{part}`" for part in name.split("."))
-    stored = spark.read.format(fmt).load(location).schema
-    if spark.catalog.tableExists(name) and _shape(spark.table(name).schema) == _shape(stored):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
+def _ddl(schema: T.StructType, partition_by: Sequence[str]) -> str:
+    data = [f for f in schema.fields if f.name not in partition_by]
+    parts = [schema[c] for c in partition_by]
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+
+
+def _point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Point unpartitioned catalog table ``name`` at ``location`` (recreated if its columns changed)."""
+    if spark.catalog.tableExists(name) and _shape(spark.table(name).schema) == _shape(schema):
+        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-        spark.catalog.createTable(name, path=location, source=fmt)
+        # Dropping a table that has a location removes the catalog entry only, never its files.
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+        spark.sql(f"CREATE TABLE {_quoted(name)} ({_ddl(schema, [])}) USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
+def _create_partitioned(spark: SparkSession, name: str, location: str, schema: T.StructType,
+                        partition_by: Sequence[str]) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    spark.sql(f"CREATE TABLE {_quoted(name)} ({_ddl(schema, partition_by)}) USING parquet "
+              f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) LOCATION '{location}'")
 
 
 def replace_table(df: DataFrame, name: str, root: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` under ``root`` and switch to it.
+    """Write ``df`` as a new version of catalog table ``name`` under ``root`` and switch to it.
 
-    Readers of the previous version keep their files; the switch is the
-    catalog's location update.  Returns the table as stored.
+    Returns the table as stored, with ``df``'s column order and types.
     """
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
+    location = new_version(root, name)
     if partition_by:
         partitioned_sink(df, location, partition_by)
+        _create_partitioned(spark, name, location, df.schema, partition_by)
+        spark.sql(f"ALTER TABLE {_quoted(name)} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
     else:
         parquet_sink(df, location)
-    if partition_by:
-        # Partition columns come back from the folder names; read with the written types.
-        return spark.read.schema(df.schema).parquet(location).select(*df.columns)
-    _point_table(spark, name, location)
-    return spark.table(name)
+        _point_table(spark, name, location, df.schema)
+    return spark.table(name).select(*df.columns)
+
+
+def _spec(values: Mapping[str, object]) -> str:
+    def lit(v):
+        return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+    return ", ".join(f"`{c}` = {lit(v)}" for c, v in values.items())
 
 
-def clustered_sink(df: DataFrame, name: str, location: str, buckets: int,
+def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequence[str],
+                       partitions: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Replace the listed partitions of catalog table ``name`` with ``df``'s rows for them.
+
+    ``df`` is written as a new version; each listed partition is pointed at
+    its folder in that version, or removed from the table when ``df`` has no
+    rows for it.  Other partitions are untouched, so rerunning a partition or
+    an overlapping range never duplicates rows.  Returns the whole table.
+    """
+    spark = df.sparkSession
+    location = new_version(root, name)
+    partitioned_sink(df, location, partition_by)
+    if not spark.catalog.tableExists(name):
+        _create_partitioned(spark, name, location, df.schema, partition_by)
+    # One row per partition written, so at most one per listed partition.
+    written = spark.read.schema(df.schema).parquet(location).select(*partition_by).distinct().collect()
+    present = {tuple(r) for r in written}
+    table = _quoted(name)
+    for values in partitions:
+        spec = _spec(values)
+        folder = location + "/" + "/".join(f"{c}={values[c]}" for c in partition_by)
+        if tuple(values[c] for c in partition_by) in present:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*df.columns)
+
+
+def clustered_sink(df: DataFrame, name: str, root: str, buckets: int,
                    bucket_by: Sequence[str], sort_by: Sequence[str] | None = None) -> DataFrame:
-    """Store ``df`` bucketed on ``bucket_by`` (and sorted within buckets) as table ``name``.
+    """Store ``df`` bucketed on ``bucket_by`` (sorted within buckets) as a new version of ``name``.
 
     Two tables bucketed the same way on their join key join without an
     exchange; an equality filter on the key reads one bucket.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    writer = df.write.mode("overwrite").format("parquet").option("path", new_version(root, name))
     writer = writer.bucketBy(buckets, *bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
+    # The previous version's catalog entry is replaced; its files stay where they are.
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -110,9 +166,9 @@ def clustered_sink(df: DataFrame, name: str, location: str, buckets: int,
 def reset_tables(spark: SparkSession, specs: dict[str, T.StructType], root: str) -> None:
     """Create each table fresh and empty at a new location under ``root``."""
     for name, schema in specs.items():
-        location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-        _point_table(spark, name, location)
+        location = new_version(root, name)
+        spark.createDataFrame([], schema).write.parquet(location)
+        _point_table(spark, name, location, schema)
 
 
 def values_insert(spark: SparkSession, rows: list[tuple], schema: T.StructType, path: str) -> None:
@@ -121,22 +177,18 @@ def values_insert(spark: SparkSession, rows: list[tuple], schema: T.StructType,
 
 
 def csv_bulk_load(spark: SparkSession, prefix: str, path: str, schema: T.StructType,
-                  sep: str = ",", skip_rows: int = 0, mode: str = "append") -> DataFrame:
-    """Load every file under ``prefix`` (split or single, gzip or plain) into a Parquet table.
+                  sep: str = ",", skip_rows: int = 0) -> DataFrame:
+    """Append every file under ``prefix`` (split or single, gzip or plain) to a Parquet table.
 
     Header lines are skipped per file and a malformed row fails the load.
-    ``mode='overwrite'`` replaces the table's rows instead of appending.
     Returns the table.
     """
-    from starlane.sources.readers import csv_skip_lines
-
-    rows = csv_skip_lines(spark, prefix, schema, skip_rows, sep=sep)
-    rows.write.mode(mode).parquet(path)
+    csv_skip_lines(spark, prefix, schema, skip_rows, sep=sep).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def reload_table(spark: SparkSession, path_template: str, params: dict, path: str,
+def reload_table(spark: SparkSession, path_template: str, params: dict, name: str, root: str,
                  schema: T.StructType, sep: str = ",", skip_rows: int = 1) -> DataFrame:
-    """Delete all rows of the table at ``path``, then load the CSV at the templated path."""
-    return csv_bulk_load(spark, path_template.format(**params), path, schema, sep=sep,
-                         skip_rows=skip_rows, mode="overwrite")
+    """Replace all rows of table ``name`` with the CSV at the templated path."""
+    rows = csv_skip_lines(spark, path_template.format(**params), schema, skip_rows, sep=sep)
+    return replace_table(rows, name, root)

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from starlane.functions import epoch_ms_to_timestamp
 from starlane.operators.ids import dense_ids
-from starlane.plans.star import FACT_COLUMNS, song_lookup_upsert
 from starlane.operators.relational import lookup_join
-from starlane.sources.sinks import replace_table
+from starlane.plans.star import FACT_COLUMNS, song_lookup_upsert
+from starlane.sources.sinks import replace_partitions, replace_table
 
 # Ids of one micro-batch start at batch_id << 36: room for 2^36 plays per batch.
 _BATCH_ID_SHIFT = 36
@@ -78,14 +78,18 @@ def daily_plays(spark: SparkSession, source: str, schema: T.StructType, name: st
 
 
 def songplays_append(spark: SparkSession, source: str, schema: T.StructType, catalog: DataFrame,
-                     table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                     name: str, root: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Append play facts of newly arrived log files, resolved against the catalog dimensions.
 
-    Each batch's plays are resolved like the upsert star's facts and written
-    to the batch's own folder (``batch=<id>``), replacing it if the batch is
-    replayed after a failure.  Ids are consecutive within a batch in event
-    order and offset by the batch id, so a replay yields the same ids and no
-    two batches share one.
+    ``name`` is this stream's table: one table per ``checkpoint``.
+
+    Each batch's plays are resolved like the upsert star's facts and stored
+    as partition ``batch=<id>`` of table ``name``; a batch replayed after a
+    failure is written again and its partition re-pointed, so it is never
+    counted twice.  Ids are consecutive within a batch in event order and
+    offset by the batch id, so a replay yields the same ids and no two
+    batches share one.
     """
     lookup = song_lookup_upsert(catalog).cache()
     ev = file_stream(spark, source, schema, max_files_per_trigger)
@@ -105,8 +109,10 @@ def songplays_append(spark: SparkSession, source: str, schema: T.StructType, cat
                  "level", "location", "user_agent", "length"]
         numbered = dense_ids(resolved, "_n", order)
         out = numbered.withColumn("songplay_id", F.col("_n") + F.lit(batch_id << _BATCH_ID_SHIFT))
-        out.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        out = out.select(*FACT_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch"))
+        replace_partitions(out, name, root, ["batch"], [{"batch": batch_id}])
 
     _run(ev.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
     lookup.unpersist()
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*FACT_COLUMNS)
