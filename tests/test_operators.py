@@ -145,3 +145,27 @@ def test_star_key_checks_fail_on_repeated_or_dangling_keys(spark):
     tables["songs"] = songs.distinct()
     tables["songplays"] = facts.withColumn("artist_id", F.lit("a1"))
     check_upsert_star(tables)
+
+
+def test_replacing_partitions_keeps_other_partitions_and_old_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "by_month")
+    # Made-up monthly rows: months 1-2 first, then 2-3 with new rows for month 2.
+    first = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "id int, month int")
+    second = spark.createDataFrame([(4, 2), (5, 3)], "id int, month int")
+    sinks.replace_partitions(first, "by_month_t", root, ["month"], [{"month": 1}, {"month": 2}])
+    old = spark.table("by_month_t").select("id").collect()
+    out = sinks.replace_partitions(second, "by_month_t", root, ["month"],
+                                   [{"month": 2}, {"month": 3}, {"month": 4}])
+    assert sorted(map(tuple, out.collect())) == [(1, 1), (2, 1), (4, 2), (5, 3)]
+    # The first version's files are still there (nothing is deleted).
+    versions = sorted(os.listdir(os.path.join(root, "by_month_t")))
+    assert len(versions) == 2 and len(old) == 3
+
+
+def test_replace_table_switches_versions(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "versions")
+    a = sinks.replace_table(spark.range(3), "versioned_t", root)
+    assert a.count() == 3
+    b = sinks.replace_table(spark.range(5), "versioned_t", root)
+    assert b.count() == 5 and spark.table("versioned_t").count() == 5
+    assert len(os.listdir(os.path.join(root, "versioned_t"))) == 2
