@@ -76,7 +76,10 @@ def _ddl(schema: T.StructType, partition_by: Sequence[str]) -> str:
 
 def _point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
     """Point unpartitioned catalog table ``name`` at ``location`` (recreated if its columns changed)."""
-    if spark.catalog.tableExists(name) and _shape(spark.table(name).schema) == _shape(schema):
+    same = (spark.catalog.tableExists(name)
+            and not any(c.isPartition for c in spark.catalog.listColumns(name))
+            and _shape(spark.table(name).schema) == _shape(schema))
+    if same:
         spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
     else:
         # Dropping a table that has a location removes the catalog entry only, never its files.
