@@ -23,23 +23,31 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-# Largest number of rows one join key may send to one task before it is split.
-MAX_ROWS_PER_KEY = 4_000_000
-
-
 def skew_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
               lookup_keys: Sequence[str], how: str = "inner",
-              max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
-    """Equi-join that splits any key holding more than ``max_rows_per_key`` fact rows.
-
-    One aggregation over the fact keys finds the hot keys and how many ways
-    to split each (``ceil(rows / max_rows_per_key)``).  That table has at most
+              max_rows_per_key: int | None = None) -> DataFrame:
+    """Equi-join of facts to a lookup in which a hot fact key never lands in one task.
+
+    By default the join is planned as is: adaptive execution measures the
+    shuffle at run time and splits any oversized fact partition into several
+    tasks (each reading the matching lookup rows), and broadcasts the lookup
+    when it is small, at no extra pass over the data.
+
+    With ``max_rows_per_key`` the split is explicit, for sessions without
+    adaptive skew handling: one aggregation over the fact keys finds keys
+    with more rows than that and how many ways to split each
+    (``ceil(rows / max_rows_per_key)``); that table has at most
     ``rows / max_rows_per_key`` entries, a proven bound, so it is broadcast.
-    Fact rows of a hot key are spread over its salts by a row hash; lookup
-    rows of a hot key are repeated once per salt; every other row uses salt 0.
-    The result is the plain join's, whatever salt a row gets.  ``how`` is
-    ``inner`` or ``left``.
+    Fact rows of a hot key are spread over its salts by a row hash, lookup
+    rows of a hot key are repeated once per salt, every other row uses salt 0.
+
+    Either way the result is the plain join's: facts' columns, then the
+    lookup's non-key columns.  ``how`` is ``inner`` or ``left``.
     """
+    if max_rows_per_key is None:
+        cond = [facts[k] == lookup[a] for k, a in zip(fact_keys, lookup_keys)]
+        keep = [lookup[c] for c in lookup.columns if c not in lookup_keys]
+        return facts.join(lookup, cond, how).select(*[facts[c] for c in facts.columns], *keep)
     hk = [f"_hk{i}" for i in range(len(fact_keys))]
     counts = facts.groupBy(*[F.col(k).alias(h) for k, h in zip(fact_keys, hk)]).agg(
         F.count(F.lit(1)).alias("_cnt"))
@@ -67,7 +75,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
                 lookup_keys: Sequence[str], values: Sequence[str],
-                max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+                max_rows_per_key: int | None = None) -> DataFrame:
     """Left join that adds at most one lookup match per fact row (NULLs on a miss).
 
     The lookup is reduced to one row per key first (the smallest value tuple),
