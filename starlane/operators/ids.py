@@ -33,12 +33,12 @@ def dense_ids(df: DataFrame, name: str, order: Sequence[Column | str],
     ids stay fixed when the result is read again or a task is retried.
     """
     spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A last key that differs between equal rows lets a run of copies span partitions.
     keys = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order] + [F.col("_tie")]
-    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
-              .repartitionByRange(partitions, *keys).sortWithinPartitions(*keys))
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    # Without a fixed count, adaptive execution may merge neighbouring ranges, which keeps the order.
+    ranged = (tied.repartitionByRange(*keys) if partitions is None
+              else tied.repartitionByRange(partitions, *keys)).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).drop("_tie")
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)

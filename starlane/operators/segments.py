@@ -40,8 +40,6 @@ def stretch_sizes(events: DataFrame, entity: str, order: Sequence[str], is_marke
     key, NULL for the open stretch) and ``members``.
     """
     spark = events.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
     keyed = (events.select(F.col(entity).alias("_e"), *order,
                            is_marker.alias("_marker"), is_member.alias("_member"))
@@ -51,8 +49,10 @@ def stretch_sizes(events: DataFrame, entity: str, order: Sequence[str], is_marke
         F.count_if("_member").alias("_n"), F.max(F.col("_marker").cast("int")).alias("_m"))
     # 2. Data-driven ranges over (entity, order key), pinned by a checkpoint.
     sort_keys = [F.col("_e").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    ranged = (rows.repartitionByRange(partitions, *sort_keys)
-              .withColumn("_p", F.spark_partition_id())
+    # Without a fixed count, adaptive execution may merge neighbouring ranges, which keeps the order.
+    ranged = (rows.repartitionByRange(*sort_keys) if partitions is None
+              else rows.repartitionByRange(partitions, *sort_keys))
+    ranged = (ranged.withColumn("_p", F.spark_partition_id())
               .withColumn("_k", F.struct(*[F.col(c) for c in order])))
     checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
