@@ -150,6 +150,23 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
     return spark.table(name).select(*df.columns)
 
 
+def replace_partition(df: DataFrame, name: str, root: str, values: Mapping[str, object]) -> None:
+    """Store ``df`` (rows of one partition, without its partition columns) as a new version of
+    partition ``values`` of catalog table ``name``, creating the table on first use."""
+    spark = df.sparkSession
+    folder = new_version(root, name) + "/" + "/".join(f"{c}={v}" for c, v in values.items())
+    df.write.parquet(folder)
+    if not spark.catalog.tableExists(name):
+        parts = [T.StructField(c, T.LongType() if isinstance(v, int) else T.StringType())
+                 for c, v in values.items()]
+        schema = T.StructType(df.schema.fields + parts)
+        _create_partitioned(spark, name, f"{root.rstrip('/')}/{name}", schema, list(values))
+    spec = _spec(values)
+    spark.sql(f"ALTER TABLE {_quoted(name)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {_quoted(name)} PARTITION ({spec}) SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def clustered_sink(df: DataFrame, name: str, root: str, buckets: int,
                    bucket_by: Sequence[str], sort_by: Sequence[str] | None = None) -> DataFrame:
     """Store ``df`` bucketed on ``bucket_by`` (sorted within buckets) as a new version of ``name``.

@@ -17,7 +17,7 @@ from starlane.functions import epoch_ms_to_timestamp
 from starlane.operators.ids import dense_ids
 from starlane.operators.relational import lookup_join
 from starlane.plans.star import FACT_COLUMNS, song_lookup_upsert
-from starlane.sources.sinks import replace_partitions, replace_table
+from starlane.sources.sinks import replace_partition, replace_table
 
 # Ids of one micro-batch start at batch_id << 36: room for 2^36 plays per batch.
 _BATCH_ID_SHIFT = 36
@@ -109,8 +109,7 @@ def songplays_append(spark: SparkSession, source: str, schema: T.StructType, cat
                  "level", "location", "user_agent", "length"]
         numbered = dense_ids(resolved, "_n", order)
         out = numbered.withColumn("songplay_id", F.col("_n") + F.lit(batch_id << _BATCH_ID_SHIFT))
-        out = out.select(*FACT_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch"))
-        replace_partitions(out, name, root, ["batch"], [{"batch": batch_id}])
+        replace_partition(out.select(*FACT_COLUMNS), name, root, {"batch": batch_id})
 
     _run(ev.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
     lookup.unpersist()
