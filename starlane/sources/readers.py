@@ -94,3 +94,27 @@ def csv_skip_lines(spark: SparkSession, path: str, schema: T.StructType, skip_ro
     parsed = body.select(F.from_csv("line", schema.simpleString()[len("struct<"):-1].replace(":", " "),
                                     {"sep": sep, "escape": '"', "mode": "FAILFAST"}).alias("r"))
     return parsed.select("r.*")
+
+
+def json_paths_scan(spark: SparkSession, path: str, columns: list[tuple[str, str, str]]) -> DataFrame:
+    """JSON lines staged one column per JSON path, in the given column order.
+
+    ``columns`` holds (column name, path such as ``$.userId``, Spark type).
+    Top-level keys are read in one parse per line with ``json_tuple``; a
+    value that does not convert to its type becomes NULL.
+    """
+    lines = text_scan(spark, path)
+    keys = [p[2:] if p.startswith("$.") and "." not in p[2:] and "[" not in p else None
+            for _, p, _ in columns]
+    top = [k for k in keys if k is not None]
+    parsed = lines.select("value", F.json_tuple("value", *top).alias(*[f"_j{i}" for i in range(len(top))])) \
+        if top else lines
+    out, j = [], 0
+    for (name, p, typ), key in zip(columns, keys):
+        if key is not None:
+            raw = F.col(f"_j{j}")
+            j += 1
+        else:
+            raw = F.get_json_object("value", p)
+        out.append(raw.try_cast(typ).alias(name))
+    return parsed.select(*out)
