@@ -48,15 +48,18 @@ FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "art
                 "session_id", "location", "user_agent"]
 
 
-def _plays(log: DataFrame) -> DataFrame:
+def plays_of(log: DataFrame) -> DataFrame:
+    """Play events: log rows with page = 'NextSong'."""
     return log.where(F.col("page") == F.lit("NextSong"))
 
 
-def _known_user(log: DataFrame) -> DataFrame:
+def known_users(log: DataFrame) -> DataFrame:
+    """Rows whose user id is neither NULL nor the empty id of logged-out visitors."""
     return log.where(F.col("userId").isNotNull() & (F.col("userId") != F.lit("")))
 
 
-def _user_id() -> F.Column:
+def user_id_bigint() -> F.Column:
+    """The text user id as a 64-bit integer (NULL when it is not a number)."""
     return F.col("userId").try_cast("bigint")
 
 
@@ -80,7 +83,7 @@ def stage_songs(catalog: DataFrame) -> DataFrame:
 
 def stage_events(log: DataFrame) -> DataFrame:
     """The log as staged: one column per JSON field, ts as a UTC timestamp, user id as bigint."""
-    uid = F.when(F.col("userId") != F.lit(""), _user_id())
+    uid = F.when(F.col("userId") != F.lit(""), user_id_bigint())
     return log.select(
         "artist", "auth",
         F.col("firstName").alias("first_name"), "gender",
@@ -112,7 +115,7 @@ def dim_artists_upsert_of(catalog: DataFrame) -> DataFrame:
 
 
 def dim_users_upsert_of(log: DataFrame) -> DataFrame:
-    p = _known_user(_plays(log)).withColumn("user_id", _user_id())
+    p = known_users(plays_of(log)).withColumn("user_id", user_id_bigint())
     order = F.struct(*[F.col(c) for c in USER_EVENT_ORDER])
     agg = p.groupBy("user_id").agg(
         F.min_by(F.struct("firstName", "lastName", "gender"), order).alias("_first"),
@@ -131,7 +134,7 @@ def _time_rows(start_times: DataFrame, weekday_style: str) -> DataFrame:
 
 def dim_time_upsert_of(log: DataFrame) -> DataFrame:
     """One row per distinct play time (milliseconds kept), with calendar parts."""
-    times = _plays(log).select("ts").distinct().select(epoch_ms_to_timestamp("ts").alias("start_time"))
+    times = plays_of(log).select("ts").distinct().select(epoch_ms_to_timestamp("ts").alias("start_time"))
     return _time_rows(times, "full")
 
 
@@ -144,8 +147,8 @@ def song_lookup_upsert(catalog: DataFrame) -> DataFrame:
 
 def fact_songplays_upsert_of(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play of a known user; song and artist ids of one exact match, else NULL."""
-    p = _known_user(_plays(log)).select(
-        epoch_ms_to_timestamp("ts").alias("start_time"), _user_id().alias("user_id"), "level",
+    p = known_users(plays_of(log)).select(
+        epoch_ms_to_timestamp("ts").alias("start_time"), user_id_bigint().alias("user_id"), "level",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         "song", "artist", "length")
     resolved = lookup_join(p, song_lookup_upsert(catalog), ["song", "artist", "length"],
@@ -200,12 +203,12 @@ def dim_artists_lake_of(catalog: DataFrame) -> DataFrame:
 
 
 def dim_users_lake_of(log: DataFrame) -> DataFrame:
-    return _plays(log).select("userId", "firstName", "lastName", "gender", "level").distinct()
+    return plays_of(log).select("userId", "firstName", "lastName", "gender", "level").distinct()
 
 
 def dim_time_lake_of(log: DataFrame) -> DataFrame:
     """One row per distinct play second, with calendar parts."""
-    secs = _plays(log).select(F.floor(F.col("ts") / 1000).alias("_s")).distinct()
+    secs = plays_of(log).select(F.floor(F.col("ts") / 1000).alias("_s")).distinct()
     ts = epoch_ms_to_second(F.col("_s") * 1000)
     t = secs.select(ts.alias("timestamp"))
     c = F.col("timestamp")
@@ -220,7 +223,7 @@ LAKE_FACT_COLUMNS = FACT_COLUMNS + ["title", "artist_name", "year", "month"]
 
 def fact_songplays_lake_of(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Distinct plays (to the second) joined to songs on title and artist name."""
-    p = _plays(log).select(
+    p = plays_of(log).select(
         F.col("artist").alias("artist_name"), "level", "location",
         F.col("sessionId").alias("session_id"), F.col("song").alias("title"),
         F.col("userAgent").alias("user_agent"), F.col("userId").alias("user_id"),
@@ -332,7 +335,7 @@ def plays_by_weekday_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     so the weekday and hour are taken from the fact's own start time instead of
     joining two fact-sized tables.
     """
-    p = _known_user(_plays(_log(spark, sf_dir))).select(epoch_ms_to_timestamp("ts").alias("t"))
+    p = known_users(plays_of(_log(spark, sf_dir))).select(epoch_ms_to_timestamp("ts").alias("t"))
     counts = p.groupBy(weekday_label(F.col("t"), "full").alias("weekday"),
                        F.hour("t").alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
     return counts.orderBy(F.desc("plays"), "weekday", "hour")
