@@ -31,3 +31,12 @@ CASES = [
 def test_matches_sql(spark, fn, sql, ordered, where):
     d = odd_dir() if where == "odd" else sf(where)
     assert_same(fn(spark, d), duck(d), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_monthly_revenue_matches_sql(spark, where):
+    from starlane.plans import payments
+
+    d = odd_dir() if where == "odd" else sf(where)
+    got = payments.monthly_revenue_of(spark.read.parquet(f"{d}/rental_payments.parquet"))
+    assert_same(got, duck(d), payments.MONTHLY_REVENUE_SQL, ordered=True)
