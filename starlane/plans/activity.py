@@ -284,3 +284,32 @@ SELECT CAST(epoch_ms(ts) AS DATE) AS day, level, COUNT(DISTINCT userId) AS users
 FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
 GROUP BY 1, 2
 """
+
+
+def session_summary_of(log: DataFrame) -> DataFrame:
+    """One row per (user, session): events, plays, first and last event time, length in seconds.
+
+    A partial/final aggregation on (userId, sessionId); the logged-out id ''
+    and a NULL user id are ordinary values.
+    """
+    ts = epoch_ms_to_timestamp("ts")
+    out = log.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_play()).alias("plays"),
+        F.min(ts).alias("first_event"),
+        F.max(ts).alias("last_event"),
+        ((F.max("ts") - F.min("ts")) / 1000.0).alias("length_s"))
+    return out
+
+
+def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return session_summary_of(read_table(spark, sf_dir, "listen_events"))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       epoch_ms(MIN(ts)) AS first_event, epoch_ms(MAX(ts)) AS last_event,
+       (MAX(ts) - MIN(ts)) / 1000.0 AS length_s
+FROM listen_events GROUP BY userId, sessionId
+"""

@@ -19,6 +19,7 @@ CASES = [
     (A.late_arrivals, A.LATE_ARRIVALS_SQL, False),
     (A.unmatched_plays, A.UNMATCHED_PLAYS_SQL, False),
     (A.daily_active_users, A.DAILY_ACTIVE_USERS_SQL, False),
+    (A.session_summary, A.SESSION_SUMMARY_SQL, False),
 ]
 
 
