@@ -27,3 +27,25 @@ def test_first_and_last_per_key_match_brute_force(spark, rows):
         ordered = sorted((r[1:] for r in rows if r[0] == k), key=_sort_key)
         assert first[k] == ordered[0][1]
         assert last[k] == ordered[-1][1]
+
+
+BATCH = st.lists(st.tuples(st.integers(0, 4), st.sampled_from(["n1", "n2", None]),
+                           st.sampled_from(["free", "paid"])), min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(first=BATCH, second=BATCH)
+def test_two_ordered_batches_equal_one(spark, first, second):
+    from starlane.operators.keyed import upsert_columns
+
+    schema = "k int, name string, level string, o int"
+    target = spark.createDataFrame([(0, "t0", "free")], "k int, name string, level string")
+    b1 = spark.createDataFrame([(*r, i) for i, r in enumerate(first)], schema)
+    b2 = spark.createDataFrame([(*r, 100 + i) for i, r in enumerate(second)], schema)
+
+    def merge(t, b):
+        return upsert_columns(t, b, ["k"], ["name"], ["level"], ["o"])
+
+    stepwise = sorted(map(tuple, merge(merge(target, b1), b2).collect()), key=repr)
+    at_once = sorted(map(tuple, merge(target, b1.unionByName(b2)).collect()), key=repr)
+    assert stepwise == at_once
