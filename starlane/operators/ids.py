@@ -25,17 +25,24 @@ def unique_ids(df: DataFrame, name: str) -> DataFrame:
 
 
 def dense_ids(df: DataFrame, name: str, order: Sequence[Column | str],
-              partitions: int | None = None, start: int = 1) -> DataFrame:
+              partitions: int | None = None, start: int = 1,
+              tiebreak: Sequence[Column] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` (ascending, NULLs first).
 
     Rows equal on the whole order may be numbered either way round.  The
     numbered rows are checkpointed to the shared checkpoint folder, so the
     ids stay fixed when the result is read again or a task is retried.
+
+    ``tiebreak`` columns, such as a row's file and position in it, extend the
+    range key so that even identical rows can spread over partitions; by
+    default a hash of the whole row is used, which splits rows that differ
+    anywhere.  Both are deterministic, so a lost shuffle output is simply
+    recomputed.
     """
     spark = df.sparkSession
-    # A last key that differs between equal rows lets a run of copies span partitions.
+    tie = F.struct(*tiebreak) if tiebreak else F.xxhash64(*[F.col(c) for c in df.columns])
     keys = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order] + [F.col("_tie")]
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    tied = df.withColumn("_tie", tie)
     # Without a fixed count, adaptive execution may merge neighbouring ranges, which keeps the order.
     ranged = (tied.repartitionByRange(*keys) if partitions is None
               else tied.repartitionByRange(partitions, *keys)).sortWithinPartitions(*keys)

@@ -58,7 +58,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
         cond = [df[k] == hot[h] for k, h in zip(keys, hk)]
         return df.join(hot, cond, "left").drop(*hk)
 
-    spread = F.xxhash64(*[F.col(c) for c in facts.columns], F.monotonically_increasing_id())
+    spread = F.xxhash64(*[F.col(c) for c in facts.columns])
     f = mark(facts, fact_keys).withColumn(
         "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(spread, F.col("_salts"))).otherwise(0)
     ).drop("_salts")

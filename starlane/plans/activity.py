@@ -181,22 +181,30 @@ SELECT log_file AS file, COUNT(*) AS n_rows FROM listen_events GROUP BY log_file
 
 # --- consecutive play ids --------------------------------------------------------------
 
-def songplay_dense_ids_of(log: DataFrame) -> DataFrame:
-    """Number plays 1..N in event order; the numbering does not depend on layout."""
+def songplay_dense_ids_of(log: DataFrame, row_position: list | None = None) -> DataFrame:
+    """Number plays 1..N in event order; the numbering does not depend on layout.
+
+    ``row_position`` (columns giving each row's place in the input, such as
+    its file and row index) lets even identical plays spread over tasks.
+    """
+    pos = [c.alias(f"_pos{i}") for i, c in enumerate(row_position or [])]
     p = plays(log).select(
+        *pos,
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"),
         "song", "artist", "ts", "log_file")
     order = ["ts", "session_id", "item_in_session", "log_file", "user_id", "song", "artist"]
-    numbered = dense_ids(p, "songplay_id", order)
+    tiebreak = [F.col(f"_pos{i}") for i in range(len(pos))] or None
+    numbered = dense_ids(p, "songplay_id", order, tiebreak=tiebreak)
     return numbered.select("songplay_id", "start_time", "user_id", "session_id",
                            "item_in_session", "song", "artist")
 
 
 def songplay_dense_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return songplay_dense_ids_of(read_table(spark, sf_dir, "listen_events"))
+    log = read_table(spark, sf_dir, "listen_events")
+    return songplay_dense_ids_of(log, [log["_metadata.file_path"], log["_metadata.row_index"]])
 
 
 SONGPLAY_DENSE_IDS_SQL = """

@@ -36,9 +36,9 @@ def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], mode: str = "e
     files per folder) and a large partition value, such as one month of
     facts, is split over many tasks instead of one.
     """
-    # The row id makes copies of one row hash apart, so they too can spread.
+    # A deterministic spread: a lost shuffle output is recomputed, never re-routed.
     rest = [F.col(c) for c in df.columns if c not in by]
-    spread = [F.xxhash64(*rest, F.monotonically_increasing_id())]
+    spread = [F.xxhash64(*rest)] if rest else []
     ranged = df.repartitionByRange(*[F.col(c) for c in by], *spread)
     ranged.sortWithinPartitions(*by).write.mode(mode).partitionBy(*by).parquet(path)
 

@@ -169,3 +169,13 @@ def test_replace_table_switches_versions(spark, scratch_dir):
     b = sinks.replace_table(spark.range(5), "versioned_t", root)
     assert b.count() == 5 and spark.table("versioned_t").count() == 5
     assert len(os.listdir(os.path.join(root, "versioned_t"))) == 2
+
+
+def test_dense_ids_number_identical_rows_with_a_position_tiebreak(spark):
+    # Made-up copies: one row repeated many times, plus a few others.
+    df = spark.range(0, 3000).select((F.col("id") % 1000).alias("pos"),
+                                     F.when(F.col("id") < 2900, F.lit(1)).otherwise(F.col("id")).alias("v"))
+    out = dense_ids(df.select("v", F.col("pos")), "n", ["v"], partitions=6, tiebreak=[F.col("pos")])
+    rows = out.orderBy("n").collect()
+    assert [r.n for r in rows] == list(range(1, 3001))
+    assert [r.v for r in rows] == sorted(r.v for r in rows)
