@@ -46,3 +46,27 @@ def test_daily_plays_absorb_late_files(spark, scratch_dir):
     again = incremental.daily_plays(spark, src, SCHEMA, "daily_plays_t", root, ckpt)
     assert sorted((str(r.play_date), r.level, r.plays) for r in again.collect()) == [
         ("1970-01-01", "free", 2), ("1970-01-02", "free", 1)]
+
+
+def test_songplays_append_resolves_songs_and_keeps_ids_unique(spark, scratch_dir):
+    from starlane.schemas import LOG_EVENT_WITH_FILE, SONG
+
+    src = os.path.join(scratch_dir, "play_src")
+    root, ckpt = os.path.join(scratch_dir, "play_tables"), os.path.join(scratch_dir, "play_ckpt")
+
+    def play(uid, ts, song, artist, length):
+        return {"page": "NextSong", "userId": uid, "ts": ts, "song": song, "artist": artist,
+                "length": length, "level": "free", "sessionId": 1, "itemInSession": ts, "log_file": "f"}
+
+    # Made-up catalog and plays: one exact match, one wrong length, one logged-out play.
+    catalog = spark.createDataFrame(
+        [(1, "AR1", None, None, "", "Band", "SO1", "Tune", 200.5, 2001)], SONG)
+    _write(src, "p1.json", [play("7", 1, "Tune", "Band", 200.5), play("7", 2, "Tune", "Band", 199.0),
+                            play("", 3, "Tune", "Band", 200.5)])
+    first = incremental.songplays_append(spark, src, LOG_EVENT_WITH_FILE, catalog, "plays_t", root, ckpt)
+    assert sorted(((r.user_id, r.song_id) for r in first.collect()), key=repr) == [(7, "SO1"), (7, None)]
+    _write(src, "p2.json", [play("8", 4, "Tune", "Band", 200.5)])
+    again = incremental.songplays_append(spark, src, LOG_EVENT_WITH_FILE, catalog, "plays_t", root, ckpt)
+    rows = again.collect()
+    assert sorted(((r.user_id, r.song_id) for r in rows), key=repr) == [(7, "SO1"), (7, None), (8, "SO1")]
+    assert len({r.songplay_id for r in rows}) == 3
