@@ -1,10 +1,10 @@
 """Album library served as query-shaped keyed tables.
 
 Each access pattern gets its own table with its own key: one row per key
-(later rows of a key replace earlier ones, as in a keyed store), stored
+(one of the key's rows survives, the same one on every run), stored
 bucketed on the leading key column and sorted by the clustering columns so
-that a lookup reads one bucket in order.  Different keys keep different
-survivors, which is the point of the weak-key example.
+that a key's rows sit together in clustering order.  Different keys keep
+different survivors, which is the point of the weak-key example.
 """
 
 from __future__ import annotations

@@ -172,7 +172,7 @@ def clustered_sink(df: DataFrame, name: str, root: str, buckets: int,
     """Store ``df`` bucketed on ``bucket_by`` (sorted within buckets) as a new version of ``name``.
 
     Two tables bucketed the same way on their join key join without an
-    exchange; an equality filter on the key reads one bucket.
+    exchange, and all rows of one key sit in one bucket, in sort order.
     """
     writer = df.write.mode("overwrite").format("parquet").option("path", new_version(root, name))
     writer = writer.bucketBy(buckets, *bucket_by)

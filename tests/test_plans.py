@@ -68,3 +68,4 @@ def test_history_windows_are_not_one_task(spark, fn):
     # Every window is partitioned; the per-event window is cut by user and key range.
     assert specs and all(specs)
     assert any("_e#" in p and "_p#" in p for p in specs)
+
