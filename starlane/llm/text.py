@@ -38,9 +38,10 @@ ALPHANUMERIC = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 class Words(NamedTuple):
-    """The words of some texts, in order: 64-bit ids, and how many each text has."""
+    """The words of some texts, in order: 64-bit ids and last two bytes, and how many each text has."""
 
     ids: np.ndarray
+    endings: np.ndarray
     counts: np.ndarray
 
 
@@ -68,7 +69,7 @@ def word_ids(texts: pa.Array, table: bytes) -> Words:
     raw = (data.slice(first, last - first).to_pybytes() if data else b"").translate(table)
     offsets = offsets - first
     if not raw:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(column), np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(0, np.uint16), np.zeros(len(column), np.int64))
     padded = np.frombuffer(raw + b" " * 8, dtype=np.uint8)
     inside = padded[:len(raw)] != 0x20
     edge = np.zeros(len(raw) + 1, dtype=bool)  # where a text begins
@@ -79,7 +80,9 @@ def word_ids(texts: pa.Array, table: bytes) -> Words:
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     begin = np.flatnonzero(starts)
     length = np.flatnonzero(ends) + 1 - begin
-    return Words(_hash(padded, begin, length), np.diff(np.searchsorted(begin, offsets)))
+    last = begin + length - 1
+    endings = padded[last].astype(np.uint16) | (np.where(length > 1, padded[last - 1], 0).astype(np.uint16) << 8)
+    return Words(_hash(padded, begin, length), endings, np.diff(np.searchsorted(begin, offsets)))
 
 
 def _hash(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
