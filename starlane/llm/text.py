@@ -22,10 +22,10 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def _byte_table(separators: bytes) -> bytes:
+def _byte_table(separators: bytes, lower: bool = True) -> bytes:
     table = bytearray(range(256))
     for up, low in zip(UPPER.encode(), LOWER.encode()):
-        table[up] = low
+        table[up] = low if lower else up
     for b in separators:
         table[b] = 0x20
     return bytes(table)
@@ -33,6 +33,8 @@ def _byte_table(separators: bytes) -> bytes:
 
 #: Lower-case A-Z; words are whatever stands between blanks.
 BLANK_SEPARATED = _byte_table(BLANKS.encode())
+#: The same words with their capitals.
+CASED = _byte_table(BLANKS.encode(), lower=False)
 #: Lower-case A-Z; words are runs of letters and digits (every non-ASCII character counts as one).
 ALPHANUMERIC = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
