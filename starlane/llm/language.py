@@ -132,31 +132,34 @@ def learn(docs: DataFrame, vocabulary: Vocabulary, sample: int = SAMPLE) -> Mode
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """The most likely language of every text.
+    """Add the most likely language of every text.
 
-    Returns ``doc_id``, ``lang_pred`` and ``score``, the language's posterior
-    probability.  A text that is null or has no letter, and any text if no
-    language was learned, is ``und`` with score 0.
+    Returns the columns of ``docs`` with ``lang_pred`` and ``lang_score``, the
+    language's posterior probability.  A text that is null or has no letter,
+    and any text if no language was learned, is ``und`` with score 0.
     """
+    names = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            for a in range(0, batch.num_rows, 2000):
+                part = batch.slice(a, 2000)
+                texts = [t or "" for t in part.column(names.index("text")).to_pylist()]
+                langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 known = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
                 if known:
                     logs = scorer.texts([texts[i] for i in known]) + model.priors
                     best = logs.argmax(axis=1)
                     scores[known] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
                     for i, k in zip(known, best):
-                        names[i] = model.languages[k]
-                yield pa.record_batch([part.column(0), pa.array(names, pa.string()), pa.array(scores)],
-                                      names=["doc_id", "lang_pred", "score"])
+                        langs[i] = model.languages[k]
+                yield pa.record_batch([*part.columns, pa.array(langs, pa.string()), pa.array(scores)],
+                                      names=[*names, "lang_pred", "lang_score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    frame = docs.select(*names)
+    return frame.mapInArrow(run, frame.withColumns({
+        "lang_pred": F.lit(None).cast("string"), "lang_score": F.lit(None).cast("double")}).schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -168,4 +171,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document of the corpus, learned from three quarters of the labels."""
     docs = read_table(spark, sf_dir, "documents")
     model = learn(docs.where(~held_out()).select("doc_id", "lang", "text"), read_vocabulary())
-    return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
