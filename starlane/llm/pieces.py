@@ -19,15 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm.vocabulary import SPACE, Vocabulary, read_vocabulary
 from starlane.session import read_table
 
-UNITS = re.compile(r" ?[^ \n]+| |\n")  # no piece reaches across these borders
-INDEXED = 1 << 20  # characters indexed at once; a longer word makes a batch of its own
-CACHED = 1_000_000  # words whose encodings a task keeps
+INDEXED = 1 << 19  # characters indexed at once; a longer word makes a batch of its own
+ROWS = 1_000  # texts encoded or decoded at once
+CACHED = 500_000  # words whose encodings a task keeps
 MEMO = 1 << 20  # remembered pairs of neighbours
 NEVER = np.int64(1) << 60
 
@@ -62,6 +63,11 @@ class Merges:
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.joined = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int64)
         self.bytes = vocabulary.bytes
+        # Marks that no piece has behind a letter, so a word can be cut there.
+        inside = {b for p in words for a, b in zip(p, p[1:]) if a.isalpha()}
+        marks = "".join(re.escape(c) for c in ".,;:!?)*%&|" if c not in inside)
+        whole = rf" ?[^\W\d_]+(?=[{marks}])|" if marks else ""
+        self.units = rf"{whole} ?[^ \n]+| |\n"
 
     @staticmethod
     def _merged(piece: str, order: dict[str, int]) -> tuple[str, ...] | None:
@@ -103,14 +109,15 @@ class Encoder:
 
     def __init__(self, merges: Merges):
         self.merges = merges
+        self.units = re.compile(merges.units)
         self.rows: dict[str, int] = {}
         self.flat, self.ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
         pieces = list(merges.words)
         letters = sorted({c for p in pieces for c in p})
         self.codes = np.ones(0x110000, np.uint16)  # 0: border, 1: a character in no piece
         self.codes[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
-        self.sizes = np.array([len(p) for p in pieces])
-        self.ids = np.array(list(merges.words.values()))
+        self.sizes = np.array([len(p) for p in pieces], dtype=np.int32)
+        self.ids = np.array(list(merges.words.values()), dtype=np.int32)
         self.keys = int(self.sizes.max()) // 4 + 1  # room behind the longest piece
         width = self.keys * 4
         table = np.zeros((len(pieces), width), np.uint64)
@@ -162,11 +169,12 @@ class Encoder:
         order = self._sorted(suffixes[0])
         first, last = self._search(suffixes, order, self.low), self._search(suffixes, order, self.high)
         count = last - first
-        piece = np.repeat(np.arange(len(count)), count)
-        start = order[np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + first[piece]]
-        return start, start + self.sizes[piece], self.ids[piece]
+        found = np.arange(count.sum(), dtype=np.int32) + np.repeat((first - np.cumsum(count) + count).astype(np.int32), count)
+        start = order.astype(np.int32)[found]
+        return start, start + np.repeat(self.sizes, count), np.repeat(self.ids, count)
 
     def _together(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = a.astype(np.int64), b.astype(np.int64)
         key = a * (self.merges.size + 0x110000) + b
         at = ((key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
         good, new = self.memo_good[at], np.flatnonzero(self.memo_key[at] != key)
@@ -188,14 +196,14 @@ class Encoder:
         single = np.zeros(len(text) + 1, dtype=bool)
         single[start[stop - start == 1]] = True
         single[ends] = True
-        other = np.flatnonzero(~single[:len(text)])  # characters without a piece are tokens of their own
+        other = np.flatnonzero(~single[:len(text)]).astype(np.int32)  # characters without a piece are tokens of their own
         start, stop = np.concatenate([start, other]), np.concatenate([stop, other + 1])
-        piece = np.concatenate([piece, self.merges.size + points[other].astype(np.int64)])
-        depth = stop - np.repeat(starts, sizes + 1)[stop]
+        piece = np.concatenate([piece, self.merges.size + points[other].astype(np.int32)])
+        depth = stop - np.repeat(starts.astype(np.int32), sizes + 1)[stop]
         # By position in their words; numbers of 16 bits sort in linear time.
         order = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
         start, stop, piece, depth = start[order], stop[order], piece[order], depth[order]
-        last, back = np.full(ends[-1] + 1, -1, np.int64), np.zeros(ends[-1] + 1, np.int64)
+        last, back = np.full(ends[-1] + 1, -1, np.int32), np.zeros(ends[-1] + 1, np.int32)
         bounds = np.flatnonzero(np.concatenate([[True], depth[1:] != depth[:-1], [True]]))
         for i, j in zip(bounds[:-1], bounds[1:]):
             before = last[start[i:j]]
@@ -244,7 +252,7 @@ class Encoder:
         """Piece ids of each text."""
         if len(self.rows) > CACHED:
             self.rows, self.flat, self.ends = {}, self.flat[:0], self.ends[:0]
-        split = [UNITS.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        split = [self.units.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         new = list(dict.fromkeys(w for units in split for w in units if w not in self.rows))
         batch, size = [], 0
         for word in new:
@@ -277,12 +285,34 @@ def _encoder(merges: Merges) -> Encoder:
     return _encoders[merges.digest]
 
 
-def piece_bytes(vocabulary: Vocabulary) -> list[bytes]:
-    """What each piece writes: its text, or one byte; control pieces write nothing."""
-    out = [p.replace(SPACE, " ").encode() if p in vocabulary.rank else b"" for p in vocabulary.pieces]
-    for value, i in enumerate(vocabulary.bytes):
-        out[i] = bytes([value])
-    return out
+class Decoder:
+    """What each piece writes, as one run of bytes: its text, or one byte; control pieces write nothing."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        written = [p.replace(SPACE, " ").encode() if p in vocabulary.rank else b"" for p in vocabulary.pieces]
+        for value, i in enumerate(vocabulary.bytes):
+            written[i] = bytes([value])
+        self.sizes = np.array([len(w) for w in written])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(written), np.uint8)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, without the blank that encoding puts in front."""
+        ids, counts = np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0))
+        starts, sizes, ends = self.starts[ids], self.sizes[ids], np.cumsum(counts)
+        first = (ends - counts)[counts > 0]
+        first = first[(sizes[first] > 0) & (self.bytes[np.minimum(starts[first], len(self.bytes) - 1)] == 0x20)]
+        starts[first] += 1
+        sizes[first] -= 1
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.bytes[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
+        offsets = pa.array(total[np.concatenate([[0], ends])]).buffers()[1]
+        raw = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, offsets, pa.py_buffer(data)])
+        try:
+            texts = raw.cast(pa.string())
+        except pa.ArrowInvalid:  # some bytes form no character
+            texts = pa.array([x.as_py().decode("utf-8", "replace") for x in raw], pa.string())
+        return pc.if_else(lists.is_valid(), texts, None)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -296,8 +326,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(merges)
         for batch in batches:
-            for a in range(0, batch.num_rows, 2000):
-                part = batch.slice(a, 2000)
+            for a in range(0, batch.num_rows, ROWS):
+                part = batch.slice(a, ROWS)
                 texts = part.column(names.index("text")).to_pylist()
                 ids = encoder.encode([t or "" for t in texts])
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
@@ -315,15 +345,15 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Gives back the encoded text, but for U+2581, which pieces use for the
     blank.  Bytes that form no character become U+FFFD.
     """
-    written = piece_bytes(vocabulary)
+    decoder = Decoder(vocabulary)
     names = [c for c in encoded.columns if c != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(names.index("token_ids"))
-            texts = [None if ids is None else b"".join([written[i] for i in ids]).decode("utf-8", "replace")[1:]
-                     for ids in (x.as_py() for x in lists)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
+            for a in range(0, batch.num_rows, ROWS):
+                part = batch.slice(a, ROWS)
+                yield pa.record_batch([*part.columns, decoder.decode(part.column(names.index("token_ids")))],
+                                      names=[*names, "decoded"])
 
     frame = encoded.select(*names)
     return frame.mapInArrow(run, frame.withColumn("decoded", F.lit(None).cast("string")).schema)
