@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,13 @@ class Model:
     """Counts of frequent words, class priors and feature weights; its size doesn't depend on the corpus."""
 
     def __init__(self, counts: DataFrame):
-        top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
+        first = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASS)
+        # Frequent words by a threshold, so that no more than ``KNOWN`` rows ever reach the driver.
+        level = F.floor(F.log2("n") * 16)
+        sizes = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+        levels = sizes["level"][sizes["count"].cumsum() <= KNOWN - OWN_CLASS]
+        frequent = counts.where(level >= int(levels.min())) if len(levels) else counts.limit(0)
+        top = pd.concat([first.toPandas(), frequent.toPandas()]).drop_duplicates("word").reset_index(drop=True)
         own = top["word"][:OWN_CLASS]
         order = np.argsort(top["word"].to_numpy().view(np.uint64))
         self.words = top["word"].to_numpy().view(np.uint64)[order]
