@@ -108,7 +108,7 @@ def sentences(text: Column) -> Column:
 def normalised(sentence: Column) -> Column:
     """Lower case, comment marks and quotes dropped, runs of other marks as one blank."""
     plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.,/-]+", " ")
-    return F.regexp_replace(F.trim(plain), r"[.,/-]+$", "")
+    return F.regexp_replace(F.trim(F.regexp_replace(plain, " ,", ",")), r"[.,/-]+$", "")
 
 
 def _identifier(sentence: Column) -> Column:
