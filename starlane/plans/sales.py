@@ -115,11 +115,14 @@ def cashier_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return customer_spend_of(_tx(spark, sf_dir), 1)
+    # Copies of a transaction are equal, so filtering first drops no other row and shuffles far fewer.
+    rows = read_table(spark, sf_dir, "album_purchases").where(F.col("customer_id") == 1)
+    return customer_spend_of(transactions(rows), 1)
 
 
 def large_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return large_purchases_of(_tx(spark, sf_dir), 30)
+    rows = read_table(spark, sf_dir, "album_purchases").where(F.col("amount_spent") > 30)
+    return large_purchases_of(transactions(rows), 30)
 
 
 # --- the same results in DuckDB SQL ----------------------------------------------------------------

@@ -16,7 +16,7 @@ from starlane.operators.keyed import last_per_key
 from starlane.operators.quality import row_counts
 from starlane.plans.library import store_query_table
 from starlane.schemas import LOG_EVENT_CSV
-from starlane.session import read_table
+from starlane.session import read_table, run_dir
 from starlane.sources.readers import csv_scan
 from starlane.sources.sinks import csv_sink, new_version
 
@@ -120,15 +120,21 @@ def _events(spark, sf_dir):
 
 
 def session_item(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return session_item_of(_events(spark, sf_dir))
+    """The (session, item) table, stored bucketed by session and sorted for look-ups."""
+    return store_query_table(session_item_of(_events(spark, sf_dir)), "session_item",
+                             run_dir(spark, "session_item"), ["session_id"], ["item_in_session"])
 
 
 def session_playlist(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return session_playlist_of(_events(spark, sf_dir))
+    """The (user, session, item) table, stored bucketed by user and session."""
+    return store_query_table(session_playlist_of(_events(spark, sf_dir)), "session_playlist",
+                             run_dir(spark, "session_playlist"), ["user_id", "session_id"], ["item_in_session"])
 
 
 def song_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return song_listeners_of(_events(spark, sf_dir))
+    """The (song, user) table, stored bucketed by song."""
+    return store_query_table(song_listeners_of(_events(spark, sf_dir)), "song_listeners",
+                             run_dir(spark, "song_listeners"), ["song"], ["user_id"])
 
 
 # --- the same results in DuckDB SQL ----------------------------------------------------------------

@@ -231,7 +231,8 @@ def fact_songplays_lake_of(log: DataFrame, songs: DataFrame) -> DataFrame:
     s = songs.select("song_id", "title", "artist_id", "artist_name").distinct()
     joined = skew_join(p, s, ["title", "artist_name"], ["title", "artist_name"])
     facts = joined.select(*LAKE_FACT_COLUMNS[1:-2], F.year("start_time").alias("year"),
-                          F.month("start_time").alias("month")).distinct()
+                          F.month("start_time").alias("month"))
+    # Both sides are distinct, so the joined rows are too.
     return unique_ids(facts, "songplay_id").select(*LAKE_FACT_COLUMNS)
 
 

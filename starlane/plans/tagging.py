@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starlane.operators.relational import skew_join
 from starlane.plans.posts import tagged_words
-from starlane.session import read_table
+from starlane.session import read_table, run_dir
 
 # Words, numbers (with inner apostrophes or hyphens) and single punctuation marks.
 TOKEN_PATTERN = r"(?U)[\w]+(?:['’-][\w]+)*|[^\w\s]"
@@ -77,6 +77,10 @@ def title_pos_tagging_of(posts: DataFrame) -> DataFrame:
     the same tags.  NULL titles get NULL tags.
     """
     lexicon, shapes = train_tagger(tagged_words(posts))
+    # Stored, so that the join's sides are plain scans and common words can be split at run time.
+    path = run_dir(posts.sparkSession, "lexicon")
+    lexicon.write.parquet(path)
+    lexicon = posts.sparkSession.read.schema(lexicon.schema).parquet(path)
     titles = posts.select("post_id", F.col("data.title").alias("title"))
     tags = tag_titles(titles.distinct(), ["post_id", "title"], "title", lexicon, shapes)
     return titles.join(tags, ["post_id", "title"], "left")

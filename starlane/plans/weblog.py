@@ -24,15 +24,15 @@ REQUEST_COLUMNS = ["line", "valid", "host", "client_identd", "user_id", "date_ti
                    "endpoint", "protocol", "response_code", "content_size"]
 
 
-_SEP = "\u0001"
+_SEP = " "  # the one character that no captured field can hold
 
 
 def parse_access_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """One typed request row per line; ``date_time`` is the UTC instant of the local time.
 
     The pattern runs twice per line, not once per field: once to test the
-    line, once to rewrite it into its seventeen captured fields joined by a
-    control character, which ``split`` then turns into an array.
+    line, once to rewrite it into its seventeen captured fields joined by
+    blanks, which ``split`` then turns into an array.
     """
     line = F.col(column)
     valid = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))

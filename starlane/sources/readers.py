@@ -12,9 +12,13 @@ from pyspark.sql import types as T
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              glob: str | None = None) -> DataFrame:
-    """JSON lines from a file, folder or nested tree; all files of the tree are read."""
-    reader = spark.read.option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+              glob: str | None = None, failfast: bool = False) -> DataFrame:
+    """JSON lines from a file, folder or nested tree; all files of the tree are read.
+
+    With ``failfast`` a torn line fails the read instead of becoming a row of NULLs.
+    """
+    reader = (spark.read.option("recursiveFileLookup", "true")
+              .option("mode", "FAILFAST" if failfast else "PERMISSIVE"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if schema is not None:

@@ -99,7 +99,8 @@ def replace_table(df: DataFrame, name: str, root: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of catalog table ``name`` under ``root`` and switch to it.
 
-    Returns the table as stored, with ``df``'s column order and types.
+    Returns this version as stored, with ``df``'s column order and types; a
+    later replacement doesn't change it.
     """
     spark = df.sparkSession
     location = new_version(root, name)
@@ -111,7 +112,7 @@ def replace_table(df: DataFrame, name: str, root: str,
     else:
         parquet_sink(df, location)
         _point_table(spark, name, location, df.schema)
-    return spark.table(name).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def _spec(values: Mapping[str, object]) -> str:
@@ -126,7 +127,8 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
 
     ``df`` is written as a new version; each listed partition is pointed at
     its folder in that version, or removed from the table when ``df`` has no
-    rows for it.  Other partitions are untouched, so rerunning a partition or
+    rows for it.  A row of any other partition is an error, raised before the
+    table changes.  Other partitions are untouched, so rerunning a partition or
     an overlapping range never duplicates rows.  Returns the whole table.
     """
     spark = df.sparkSession
@@ -137,6 +139,9 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
     # One row per partition written, so at most one per listed partition.
     written = spark.read.schema(df.schema).parquet(location).select(*partition_by).distinct().collect()
     present = {tuple(r) for r in written}
+    outside = present - {tuple(values[c] for c in partition_by) for values in partitions}
+    if outside:
+        raise ValueError(f"{name}: rows of partitions that are not to be replaced: {sorted(outside, key=str)[:20]}")
     table = _quoted(name)
     for values in partitions:
         spec = _spec(values)
@@ -174,7 +179,8 @@ def clustered_sink(df: DataFrame, name: str, root: str, buckets: int,
     Two tables bucketed the same way on their join key join without an
     exchange, and all rows of one key sit in one bucket, in sort order.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", new_version(root, name))
+    # Dealt out as the buckets are, so each bucket is one file however many tasks ``df`` has.
+    writer = df.repartition(buckets, *bucket_by).write.mode("overwrite").format("parquet").option("path", new_version(root, name))
     writer = writer.bucketBy(buckets, *bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)

@@ -19,14 +19,19 @@ from starlane.operators.relational import lookup_join
 from starlane.plans.star import FACT_COLUMNS, song_lookup_upsert
 from starlane.sources.sinks import replace_partition, replace_table
 
-# Ids of one micro-batch start at batch_id << 36: room for 2^36 plays per batch.
-_BATCH_ID_SHIFT = 36
+# Ids of one micro-batch start at batch_id << 42: room for 2^42 plays per batch and 2^21 batches.
+_BATCH_ID_SHIFT = 42
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the JSON files under ``source`` (a folder or glob), oldest first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """A stream of the JSON files under ``source`` (a folder or glob), oldest first.
+
+    A file counts however old it is when it arrives, and a torn line fails
+    the batch instead of becoming a row of NULLs.
+    """
+    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
+              .option("maxFileAge", "36500d").option("mode", "FAILFAST"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(source).select(*schema.fieldNames())
