@@ -24,7 +24,7 @@ from starlane.llm.text import ALPHANUMERIC, slices, word_ids
 from starlane.session import read_table
 
 WINDOW = 10
-INDEX_BYTES = 4 << 20  # text behind one row of the index; a longer document has a row of its own
+INDEX_BYTES = 2 << 20  # text behind one row of the index; a longer document has a row of its own
 PHRASE_BYTES = 1 << 20  # benchmark text searched at once
 
 _INDEX = ("part string, doc_ids binary, no_id binary, doc_ends binary, terms binary, term_ends binary, positions binary")

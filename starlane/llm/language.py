@@ -26,7 +26,7 @@ from starlane.session import read_table
 SAMPLE = 1_000  # labelled texts per language that the model learns from, about
 SMOOTHING = 0.1
 LONGEST = 32  # characters scored as one; a longer word is cut, so that probabilities stay above zero
-CACHED = 400_000  # words whose scores a task keeps
+CACHED = 200_000  # words whose scores a task keeps
 UNKNOWN = "und"
 
 
@@ -143,8 +143,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         for batch in batches:
-            for a in range(0, batch.num_rows, 2000):
-                part = batch.slice(a, 2000)
+            for a in range(0, batch.num_rows, 500):
+                part = batch.slice(a, 500)
                 texts = [t or "" for t in part.column(names.index("text")).to_pylist()]
                 langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 known = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]

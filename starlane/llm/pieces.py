@@ -13,7 +13,6 @@ Words repeat, so each task keeps the encodings of recent ones, within a limit.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -28,7 +27,7 @@ from starlane.session import read_table
 
 INDEXED = 1 << 19  # characters indexed at once; a longer word makes a batch of its own
 ROWS = 1_000  # texts encoded or decoded at once
-CACHED = 500_000  # words whose encodings a task keeps
+CACHED = 200_000  # words whose encodings a task keeps
 MEMO = 1 << 20  # remembered pairs of neighbours
 NEVER = np.int64(1) << 60
 
@@ -37,7 +36,7 @@ class Merges:
     """How a vocabulary's pieces come about, as arrays over piece ids; its size is the vocabulary's."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.size, self.digest = len(vocabulary.pieces), hashlib.sha256(vocabulary.proto).digest()
+        self.size = len(vocabulary.pieces)
         self.space = vocabulary.pieces.index(SPACE)
         normal = {i: p for i, p in enumerate(vocabulary.pieces) if p in vocabulary.rank}
         # Runs of blanks merge after everything else, from the left; see ``Encoder._join_blanks``.
@@ -274,17 +273,6 @@ class Encoder:
         return out
 
 
-_encoders: dict[bytes, Encoder] = {}
-
-
-def _encoder(merges: Merges) -> Encoder:
-    """The encoder for a vocabulary, kept by the worker process so that its next task starts with known words."""
-    if merges.digest not in _encoders:
-        _encoders.clear()
-        _encoders[merges.digest] = Encoder(merges)
-    return _encoders[merges.digest]
-
-
 class Decoder:
     """What each piece writes, as one run of bytes: its text, or one byte; control pieces write nothing."""
 
@@ -324,7 +312,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = [c for c in docs.columns if c != "token_ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(merges)
+        encoder = Encoder(merges)  # gone with the task, so that idle workers hold no memory
         for batch in batches:
             for a in range(0, batch.num_rows, ROWS):
                 part = batch.slice(a, ROWS)
