@@ -26,6 +26,8 @@ from starlane.session import read_table
 WINDOW = 10
 INDEX_BYTES = 2 << 20  # text behind one row of the index; a longer document has a row of its own
 PHRASE_BYTES = 1 << 20  # benchmark text searched at once
+DOCUMENT_ROWS = 2_000  # documents handed to a task at once
+INDEX_ROWS = 4  # index rows handed to a task at once, each some megabytes
 
 _INDEX = ("part string, doc_ids binary, no_id binary, doc_ends binary, terms binary, term_ends binary, positions binary")
 
@@ -48,7 +50,8 @@ def build_index(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array([uuid.uuid4().hex])] + [pa.array([c.tobytes()]) for c in columns],
                                       names=["part", "doc_ids", "no_id", "doc_ends", "terms", "term_ends", "positions"])
 
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX), "word_index")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX), "word_index",
+                  batch_rows=DOCUMENT_ROWS)
 
 
 def _phrase_blocks(phrases: DataFrame) -> DataFrame:
@@ -160,8 +163,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, window: int = WINDOW, slo
     if blocks.isEmpty():  # documents still get their counts
         blocks = phrases.sparkSession.createDataFrame([([], b"", b"")], blocks.schema)
     # The stated phrases, in blocks of bounded size, meet every row of the index.
-    found = index.crossJoin(blocks).mapInArrow(
-        run, "part string, place long, doc_id long, n_words long, items array<string>, hits array<long>")
+    found = stored(index.crossJoin(blocks).mapInArrow(
+        run, "part string, place long, doc_id long, n_words long, items array<string>, hits array<long>"),
+        "places", batch_rows=INDEX_ROWS)
     return found.groupBy("part", "place").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
