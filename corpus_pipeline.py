@@ -48,11 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, and whether decoding them gives back its text (``lossless``)."""
-    vocabulary = read_vocabulary()
-    # Stored in between, so that tasks hold either the encoder or the decoder.
-    encoded = stored(pieces.encode_texts(docs, vocabulary), "encoded", batch_rows=pieces.ROWS)
-    decoded = pieces.decode_texts(encoded, vocabulary)
-    return decoded.withColumn("lossless", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    coded = pieces.encode_and_decode(docs, read_vocabulary())
+    checked = coded.withColumn("lossless", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    return stored(checked, "encoded", batch_rows=pieces.ROWS)
 
 
 STAGES = [

@@ -14,7 +14,7 @@ Words repeat, so each task keeps the encodings of recent ones, within a limit.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -303,28 +303,50 @@ class Decoder:
         return pc.if_else(lists.is_valid(), texts, None)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, the pieces of ``text``: null for a null text, empty for an empty one.
+Batches = Iterator[pa.RecordBatch]
 
-    Equal to the vocabulary's own encoding with a blank put before the text.
-    """
+
+def _encoding(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    """A task that adds ``token_ids`` to batches with a ``text``."""
     merges = Merges(vocabulary)
-    names = [c for c in docs.columns if c != "token_ids"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         encoder = Encoder(merges)  # gone with the task, so that idle workers hold no memory
         for batch in batches:
             for a in range(0, batch.num_rows, ROWS):
                 part = batch.slice(a, ROWS)
-                texts = part.column(names.index("text")).to_pylist()
+                texts = part.column("text").to_pylist()
                 ids = encoder.encode([t or "" for t in texts])
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])),
                                                  mask=pa.array([t is None for t in texts]))
-                yield pa.record_batch([*part.columns, lists], names=[*names, "token_ids"])
+                yield pa.record_batch([*part.columns, lists], names=[*part.schema.names, "token_ids"])
+
+    return run
+
+
+def _decoding(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    """A task that adds ``decoded`` to batches with ``token_ids``."""
+    decoder = Decoder(vocabulary)
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for a in range(0, batch.num_rows, ROWS):
+                part = batch.slice(a, ROWS)
+                yield pa.record_batch([*part.columns, decoder.decode(part.column("token_ids"))],
+                                      names=[*part.schema.names, "decoded"])
+
+    return run
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids``, the pieces of ``text``: null for a null text, empty for an empty one.
 
-    frame = docs.select(*names)
-    return frame.mapInArrow(run, frame.withColumn("token_ids", F.lit(None).cast("array<int>")).schema)
+    Equal to the vocabulary's own encoding with a blank put before the text.
+    """
+    frame = docs.drop("token_ids")
+    return frame.mapInArrow(_encoding(vocabulary),
+                            frame.withColumn("token_ids", F.lit(None).cast("array<int>")).schema)
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -333,18 +355,16 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Gives back the encoded text, but for U+2581, which pieces use for the
     blank.  Bytes that form no character become U+FFFD.
     """
-    decoder = Decoder(vocabulary)
-    names = [c for c in encoded.columns if c != "decoded"]
+    frame = encoded.drop("decoded")
+    return frame.mapInArrow(_decoding(vocabulary), frame.withColumn("decoded", F.lit(None).cast("string")).schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, batch.num_rows, ROWS):
-                part = batch.slice(a, ROWS)
-                yield pa.record_batch([*part.columns, decoder.decode(part.column(names.index("token_ids")))],
-                                      names=[*names, "decoded"])
 
-    frame = encoded.select(*names)
-    return frame.mapInArrow(run, frame.withColumn("decoded", F.lit(None).cast("string")).schema)
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add both ``token_ids`` and ``decoded``, in one Python process a task instead of two."""
+    encode, decode = _encoding(vocabulary), _decoding(vocabulary)
+    frame = docs.drop("token_ids", "decoded")
+    return frame.mapInArrow(lambda batches: decode(encode(batches)), frame.withColumns({
+        "token_ids": F.lit(None).cast("array<int>"), "decoded": F.lit(None).cast("string")}).schema)
 
 
 def corpus_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -124,6 +124,8 @@ def test_pieces_equal_the_vocabulary_s_own_encoding(spark, vocabulary):
     for i, text in enumerate(texts):
         assert got[i].token_ids == own.encode(text) and got[i].decoded == text
     assert got[-1].token_ids is None and got[-1].decoded is None
+    both = {r.doc_id: r for r in pieces.encode_and_decode(docs, vocabulary).collect()}
+    assert both == got
     assert pieces.encode_texts(docs.limit(0), vocabulary).count() == 0
 
 
