@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.llm.text import ranges, slices
 from starlane.llm.vocabulary import SPACE, Vocabulary, read_vocabulary
 from starlane.session import read_table
 
 INDEXED = 1 << 19  # characters indexed at once; a longer word makes a batch of its own
-ROWS = 1_000  # texts encoded or decoded at once
+ROWS = 1_000  # texts handed to a task at once
+AT_ONCE = 1 << 20  # bytes of text encoded or decoded at once; a longer text is taken alone
 CACHED = 200_000  # words whose encodings a task keeps
 MEMO = 1 << 20  # remembered pairs of neighbours
 NEVER = np.int64(1) << 60
@@ -221,6 +224,7 @@ class Encoder:
         return ids[order], np.cumsum(np.bincount(word, minlength=len(words)))
 
     def _learn(self, words: list[str]) -> None:
+        """Keep the encodings of words, given in the order of their numbers in ``rows``."""
         ids, ends = self.encode_words(words)
         known = ids < self.merges.size
         if not known.all():  # characters without a piece are spelled as bytes
@@ -229,7 +233,6 @@ class Encoder:
                        for i in ids.tolist()]
             ends = np.concatenate([[0], np.cumsum([len(s) for s in spelled])])[ends]
             ids = np.array([i for s in spelled for i in s])
-        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
         self.ends = np.concatenate([self.ends, ends + len(self.flat)])
         self.flat = np.concatenate([self.flat, ids.astype(np.int32)])
 
@@ -251,10 +254,12 @@ class Encoder:
         """Piece ids of each text."""
         if len(self.rows) > CACHED:
             self.rows, self.flat, self.ends = {}, self.flat[:0], self.ends[:0]
-        split = [self.units.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        new = list(dict.fromkeys(w for units in split for w in units if w not in self.rows))
+        known, add = len(self.rows), self.rows.setdefault
+        # Numbers instead of words: a text's words as strings would take many times its size.
+        split = [np.array([add(w, len(self.rows)) for w in self.units.findall(" " + t.replace(SPACE, " "))], np.int32)
+                 if t else np.zeros(0, np.int32) for t in texts]
         batch, size = [], 0
-        for word in new:
+        for word in islice(self.rows, known, None):
             batch.append(word)
             size += len(word)
             if size > INDEXED:
@@ -264,8 +269,7 @@ class Encoder:
             self._learn(batch)
         starts = np.concatenate([np.zeros(1, np.int64), self.ends[:-1]])
         out = []
-        for units in split:
-            rows = np.array([self.rows[w] for w in units], dtype=np.int64)
+        for rows in split:
             sizes = self.ends[rows] - starts[rows]
             ids = self.flat[np.arange(sizes.sum()) + np.repeat(starts[rows] - np.cumsum(sizes) + sizes, sizes)]
             blank = ids == self.merges.space
@@ -313,8 +317,8 @@ def _encoding(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         encoder = Encoder(merges)  # gone with the task, so that idle workers hold no memory
         for batch in batches:
-            for a in range(0, batch.num_rows, ROWS):
-                part = batch.slice(a, ROWS)
+            for a, b in slices(batch.column("text"), AT_ONCE):
+                part = batch.slice(a, b - a)
                 texts = part.column("text").to_pylist()
                 ids = encoder.encode([t or "" for t in texts])
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
@@ -331,8 +335,8 @@ def _decoding(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for a in range(0, batch.num_rows, ROWS):
-                part = batch.slice(a, ROWS)
+            for a, b in ranges(batch.column("token_ids").value_lengths(), AT_ONCE // 2):
+                part = batch.slice(a, b - a)
                 yield pa.record_batch([*part.columns, decoder.decode(part.column("token_ids"))],
                                       names=[*part.schema.names, "decoded"])
 

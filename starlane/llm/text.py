@@ -49,7 +49,12 @@ class Words(NamedTuple):
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` bytes each; a longer text makes a range of its own."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+    return ranges(pc.binary_length(texts), most)
+
+
+def ranges(lengths: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Row ranges whose lengths sum to ``most`` or less, or of one longer row; null counts as nothing."""
+    sizes = np.asarray(pc.fill_null(lengths, 0), dtype=np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < len(sizes):
