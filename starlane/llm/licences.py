@@ -20,13 +20,13 @@ from starlane.session import read_table
 
 #: Identifier, and the phrase (a regular expression over a normalised sentence) that it stands for.
 SENTENCES = [
-    ("spdx-mit", r"spdx-license-identifier mit\b"),
-    ("spdx-apache-2", r"spdx-license-identifier apache-2\.0\b"),
+    ("spdx-mit", r"spdx-license-identifier mit(?![a-z0-9-])"),
+    ("spdx-apache-2", r"spdx-license-identifier apache-2\.0(?![a-z0-9-])"),
     ("spdx-gpl-3", r"spdx-license-identifier gpl-3\.0"),
     ("spdx-gpl-2", r"spdx-license-identifier gpl-2\.0"),
-    ("spdx-bsd-3", r"spdx-license-identifier bsd-3-clause\b"),
-    ("spdx-bsd-2", r"spdx-license-identifier bsd-2-clause\b"),
-    ("spdx-mpl-2", r"spdx-license-identifier mpl-2\.0\b"),
+    ("spdx-bsd-3", r"spdx-license-identifier bsd-3-clause(?![a-z0-9-])"),
+    ("spdx-bsd-2", r"spdx-license-identifier bsd-2-clause(?![a-z0-9-])"),
+    ("spdx-mpl-2", r"spdx-license-identifier mpl-2\.0(?![a-z0-9-])"),
     ("cc-by-nc-4", r"licensed under (a |the )?(cc by-nc 4\.0|creative commons attribution-noncommercial 4\.0)"),
     ("cc-by-sa-4", r"licensed under (a |the )?(cc by-sa 4\.0|creative commons attribution-sharealike 4\.0)"),
     ("cc-by-nd-4", r"licensed under (a |the )?(cc by-nd 4\.0|creative commons attribution-noderivatives 4\.0)"),
@@ -34,7 +34,7 @@ SENTENCES = [
     ("cc0", r"(cc0 1\.0|dedicated .* to the public domain)"),
     ("mit-named", r"(released|licensed|distributed|available) under (the )?(terms of the )?mit license"),
     ("apache-2-named", r"(released|licensed|distributed|available) under (the )?(terms of the )?apache license,? version 2\.0"),
-    ("agpl-3-named", r"gnu affero general public license,? version 3"),
+    ("agpl-3-named", r"gnu affero general public license( as published by the free software foundation)?,?( either)? version 3"),
     ("lgpl-named", r"gnu (lesser|library) general public license"),
     ("gpl-3-named", r"(licensed|released|distributed) under (the )?(terms of the )?gnu general public license,? version 3"),
     ("gpl-2-named", r"(licensed|released|distributed) under (the )?(terms of the )?gnu general public license,? version 2"),
@@ -97,17 +97,23 @@ RULES = [
 ]
 
 #: A sentence without any of these states no licence phrase; most sentences stop here.
-HINT = r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|liable|endorse|copyright|public domain|advertising|cc0"
+HINT = r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|liable|endorse|copyright|public\W+domain|advertising|cc0"
+
+
+#: Comment marks at the start of a line; some of them would pass for the end of a sentence.
+COMMENT = r"(?m)^[ \t]*(?:[/*#;:!%]+|--+)"
+#: What ends in a mark without ending a sentence: the tag before a licence's name, "v. 2.0", and company names.
+GOES_ON = r"(?i:SPDX-License-Identifier:|\b(?:v|inc|ltd|corp|co)\.)"
 
 
 def sentences(text: Column) -> Column:
-    """Sentences of a text: cut after . ! ? ; : before white space, and at empty lines."""
-    return F.split(text, r"(?<=[.!?;:])\s+|\n\s*\n", -1)
+    """Sentences of a text without its comment marks: cut after . ! ? ; : before white space, and at empty lines."""
+    return F.split(F.regexp_replace(text, COMMENT, ""), rf"(?<=[.!?;:])(?<!{GOES_ON})\s+|\n\s*\n", -1)
 
 
 def normalised(sentence: Column) -> Column:
     """Lower case, comment marks and quotes dropped, runs of other marks as one blank."""
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.,/-]+", " ")
+    plain = F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}.,/-]|(?<![\p{L}\p{N}])[/-]|[/-](?![\p{L}\p{N}]))+", " ")
     return F.regexp_replace(F.trim(F.regexp_replace(plain, " ,", ",")), r"[.,/-]+$", "")
 
 

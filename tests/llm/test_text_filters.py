@@ -76,6 +76,69 @@ def test_licences_by_phrase_sequence(spark):
     assert licences.scan_licences(_docs(spark, [])).count() == 0
 
 
+#: Every phrase as it is usually printed, by its identifier.
+PRINTED = {
+    "spdx-mit": "SPDX-License-Identifier: MIT",
+    "spdx-apache-2": "SPDX-License-Identifier: Apache-2.0",
+    "spdx-gpl-3": "SPDX-License-Identifier: GPL-3.0-or-later",
+    "spdx-gpl-2": "SPDX-License-Identifier: GPL-2.0-only",
+    "spdx-bsd-3": "SPDX-License-Identifier: BSD-3-Clause",
+    "spdx-bsd-2": "SPDX-License-Identifier: BSD-2-Clause",
+    "spdx-mpl-2": "SPDX-License-Identifier: MPL-2.0",
+    "cc-by-nc-4": "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.",
+    "cc-by-sa-4": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+    "cc-by-nd-4": "This work is licensed under a Creative Commons\nAttribution-NoDerivatives 4.0 International License.",
+    "cc-by-4": "This work is licensed under a Creative Commons\nAttribution 4.0 International License.",
+    "cc0": "The person who associated a work with this deed has dedicated the work to the public\ndomain.",
+    "mit-named": "Released under the\nMIT License.",
+    "apache-2-named": "Licensed under the Apache License,\nVersion 2.0 (the \"License\");",
+    "agpl-3-named": "under the terms of the GNU Affero General Public License as published by\n"
+                    "the Free Software Foundation, either version 3",
+    "lgpl-named": "under the terms of the GNU Lesser General\nPublic License as published by",
+    "gpl-3-named": "Licensed under the GNU General Public\nLicense, version 3.",
+    "gpl-2-named": "Licensed under the GNU General Public\nLicense, version 2.",
+    "bsd-named": "Distributed under a BSD-style\nlicense.",
+    "mpl-2-named": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+                 "of this software and associated documentation files (the \"Software\"), to deal",
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all\n"
+                  "copies or substantial portions of the Software.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any\n"
+                 "purpose with or without fee is hereby granted,",
+    "as-is-mit": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED",
+    "as-is-isc": "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR\nDISCLAIMS ALL WARRANTIES",
+    "as-is-bsd": "THIS SOFTWARE IS PROVIDED BY EXAMPLE, INC. ``AS IS'' AND\nANY EXPRESS OR IMPLIED WARRANTIES",
+    "no-liability": "IN NO EVENT SHALL THE\nAUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided",
+    "bsd-source": "1. Redistributions of source code must retain the above copyright\nnotice, this list",
+    "bsd-binary": "2. Redistributions in binary form must reproduce the above copyright\nnotice, this list",
+    "bsd-endorse": "3. Neither the name of Example Inc. nor the names of its\n"
+                   "contributors may be used to endorse or promote products derived",
+    "bsd-advert": "3. All advertising materials mentioning features or use of this software\nmust display the following",
+    "apache-2-may-not": "you may not use this file except in compliance\nwith the License.",
+    "apache-2-copy": "You may obtain a copy of the\nLicense at",
+    "gpl-free-software": "This program is free software: you can redistribute it and/or modify\n"
+                         "it under the terms of the GNU General Public License as published by",
+    "gpl-3-later": "the Free Software Foundation, either version 3 of\nthe License, or",
+    "gpl-2-later": "the Free Software Foundation; either version 2 of\nthe License, or",
+    "unlicense": "This is free and unencumbered software released into the public\ndomain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications,",
+}
+
+
+def test_licence_phrases_as_printed_and_in_comments(spark):
+    assert set(PRINTED) == {name for name, _ in licences.SENTENCES}
+    marks = ["", "// ", "-- ", "# ", " * ", ";; ", "! "]
+    texts = [mark + text.replace("\n", "\n" + mark) for text in PRINTED.values() for mark in marks]
+    got = {r.doc_id: r.sentence_ids for r in licences.scan_licences(_docs(spark, texts)).collect()}
+    assert got == {i: [list(PRINTED)[i // len(marks)]] for i in range(len(texts))}
+
+
+def test_licence_tags_of_other_licences_are_not_taken_for_known_ones(spark):
+    texts = ["SPDX-License-Identifier: MIT-0", "SPDX-License-Identifier: BSD-3-Clause-Clear"]
+    assert [r.licences for r in licences.scan_licences(_docs(spark, texts)).collect()] == [[], []]
+
+
 def _luhn(digits):
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
