@@ -25,16 +25,35 @@ ROUNDS = 8
 DIGITS = "0123456789"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 DOTTED_DATE = r"(?<![0-9.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?![0-9]|\.[0-9])"
 SLASHED_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9A-Za-z.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]|[.-][0-9])"
 PHONE = (r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9A-Za-z])"
          r"|(?<![0-9A-Za-z+(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])")
-SHAPES = [EMAIL, IBAN, IPV4, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, PHONE, CARD]
+#: Countries by the length of their account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+ACCOUNT = "(?<![A-Za-z0-9])(?:" + "|".join(
+    rf"(?:{names})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+#: Runs of groups that can hold card and account numbers beside other groups; they stop where another value begins.
+OTHERS = "|".join([EMAIL, ACCOUNT, IPV4, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, PHONE])
+ACCOUNT_RUN = (rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?:(?: (?!{OTHERS}))?[A-Z0-9]{{4}}){{2,7}}"
+               rf"(?:(?: (?!{OTHERS}))?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])")
+DIGIT_GROUP = r"[0-9]++(?![A-Za-z]|\.[0-9])"
+DIGIT_RUN = (rf"(?<![0-9A-Za-z.-])(?=[0-9](?:[ -]?[0-9]){{12}}){DIGIT_GROUP}"
+             rf"(?:[ -](?!{OTHERS}){DIGIT_GROUP})*+")
+SHAPES = [EMAIL, ACCOUNT, ACCOUNT_RUN, IPV4, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, PHONE, DIGIT_RUN]
+#: Card numbers as most are printed, by issuers whose numbers all have that length.
+USUAL_CARD = (r"^(?:(?:4[0-9]|5[1-5]|2[2-7]|35|6[045])[0-9]{2}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+              r"|3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5})$")
+#: Other card numbers beside further digits: undivided, in fours, or an issuer's first digits and groups of three or more.
+OTHER_CARD = (r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+              r"|(?=[0-9](?:[ -]?[0-9]){12,18}$)(?:2[2-7]|[3-6][0-9])[0-9]+(?:[ -][0-9]{3,})*)$")
 #: Every shape holds an at sign, or two digits within three characters.
 HINT = r"@|[0-9][^A-Za-z]?[^A-Za-z]?[0-9]"
 
@@ -146,27 +165,98 @@ def _moved_date(date: Column, key: str) -> Column:
         (century * DAYS_A * DAYS_B + new["a"] * DAYS_B + new["b"] + FIRST_DAY).cast("int")))
 
 
-def _pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one candidate, or null when it isn't valid."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(value, start, length)
+def _plain(value: Column) -> Column:
+    return F.regexp_replace(value, "[^A-Za-z0-9]", "")
 
-    def iso(year: Column, month: Column, day: Column) -> Column:
-        return F.concat_ws("-", year, month, day).try_cast("date")
 
-    plain = F.regexp_replace(value, "[^A-Za-z0-9]", "")
+def _is_card(value: Column) -> Column:
+    plain = _plain(value)
     body = F.substring(plain, F.lit(1), F.length(plain) - 1)
-    card = F.when((_check_digit(body) == F.right(plain, F.lit(1))) & ~plain.rlike("^0+$"),
-                  _let(permute_text(body, key, "card"), lambda new: _refill(value, F.concat(new, _check_digit(new)))))
+    return (_check_digit(body) == F.right(plain, F.lit(1))) & ~plain.rlike("^0+$")
+
+
+def _is_account(value: Column) -> Column:
+    plain = _plain(value)
+    return plain.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9]{8,31}$") & (
+        _remainder97(F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))) == 1)
+
 
+def _new_number(value: Column, key: str) -> Column:
+    """The pseudonym of a valid card or account number."""
+    plain = _plain(value)
+    body = F.substring(plain, F.lit(1), F.length(plain) - 1)
+    card = _let(permute_text(body, key, "card"), lambda new: _refill(value, F.concat(new, _check_digit(new))))
     country, rest = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
 
     def checks(new: Column) -> Column:
         return F.lpad((98 - _remainder97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
 
-    account = F.when(_remainder97(F.concat(rest, country, F.substring(plain, 3, 2))) == 1,
-                     _let(permute_text(rest, key, "account"),
-                          lambda new: _refill(value, F.concat(country, checks(new), new))))
+    account = _let(permute_text(rest, key, "account"),
+                   lambda new: _refill(value, F.concat(country, checks(new), new)))
+    return F.when(value.rlike("^[A-Z]"), account).otherwise(card)
+
+
+def _numbers(run: Column, key: str) -> Column:
+    """Replace the valid card and account numbers among the groups of a run: (text, how many)."""
+    return _let(F.regexp_extract_all(run, F.lit("[A-Z0-9]+[ -]?"), F.lit(0)), lambda groups: _let(
+        _sure_sizes(groups), lambda sure: _let(
+            _sizes(run, groups, sure), lambda sizes: _replaced(groups, sizes, key))))
+
+
+def _span(groups: Column, start: Column, size: Column) -> Column:
+    return F.regexp_replace(F.array_join(F.slice(groups, start, size), ""), "[ -]$", "")
+
+
+def _first_size(groups: Column, start: Column, sizes: range | tuple[int, ...],
+                valid: Callable[[Column, Column], Column]) -> Column:
+    """The first of ``sizes`` for which that many groups from ``start`` on are valid, or null."""
+    return F.get(F.filter(F.array(*[F.lit(n) for n in sizes]), lambda n: (
+        start + n - 1 <= F.size(groups)) & valid(_span(groups, start, n), n)), F.lit(0))
+
+
+def _sure_sizes(groups: Column) -> Column:
+    """For each group, how many groups an account number or a usual card number takes from there on, or 0."""
+    return F.transform(F.sequence(F.lit(1), F.size(groups)), lambda i: F.coalesce(
+        F.when(F.get(groups, i - 1).rlike("^[A-Z]{2}[0-9]{2}"),
+               _first_size(groups, i, range(9, 0, -1), lambda span, n: _is_account(span))),
+        _first_size(groups, i, (4, 3, 1), lambda span, n: span.rlike(USUAL_CARD) & _is_card(span)), F.lit(0)))
+
+
+def _sizes(run: Column, groups: Column, sure: Column) -> Column:
+    """``sure``, and the sizes of other card numbers: the whole run, or else groups that hold no sure number."""
+    def other(size: Column, i: Column) -> Column:
+        return F.when(size > 0, size).otherwise(F.coalesce(_first_size(
+            groups, i + 1, range(6, 0, -1), lambda span, n: span.rlike(OTHER_CARD)
+            & ~F.exists(F.slice(sure, i + 1, n), lambda x: x > 0) & _is_card(span)), F.lit(0)))
+
+    whole = run.rlike("^[0-9](?:[ -]?[0-9]){12,18}$") & ~F.exists(sure, lambda x: x > 0) & _is_card(run)
+    return F.when(whole, F.array(F.size(groups))).otherwise(F.transform(sure, other))
+
+
+def _replaced(groups: Column, sizes: Column, key: str) -> Column:
+    starts = F.filter(F.sequence(F.lit(1), F.size(sizes)), lambda i: F.get(sizes, i - 1) > 0)
+    begin = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"), F.lit(0).alias("n"))
+
+    def step(acc: Column, i: Column) -> Column:
+        size = F.get(sizes, i - 1)
+        gap = F.array_join(F.slice(groups, acc["next"], F.greatest(i - acc["next"], F.lit(0))), "")
+        after = F.regexp_extract(F.get(groups, i + size - 2), "[ -]?$", 0)
+        return F.when(i < acc["next"], acc).otherwise(F.struct(
+            F.concat(acc["text"], gap, _let(_span(groups, i, size), lambda span: _new_number(span, key)),
+                     after).alias("text"), (i + size).alias("next"), (acc["n"] + 1).alias("n")))
+
+    return _let(F.aggregate(starts, begin, step), lambda end: F.struct(
+        F.concat(end["text"], F.array_join(F.slice(groups, end["next"], F.size(groups)), "")).alias("text"),
+        end["n"].alias("n")))
+
+
+def _pseudonym(value: Column, key: str) -> Column:
+    """What stands for one candidate, and how many values in it were replaced: (text, n)."""
+    def part(start: int, length: int) -> Column:
+        return F.substring(value, start, length)
+
+    def iso(year: Column, month: Column, day: Column) -> Column:
+        return F.concat_ws("-", year, month, day).try_cast("date")
 
     octets = F.transform(F.split(value, r"\."), lambda x: x.try_cast("int"))
     address = permute_pair(F.get(octets, F.lit(0)) * 256 + F.get(octets, F.lit(1)),
@@ -197,22 +287,23 @@ def _pseudonym(value: Column, key: str) -> Column:
     local = F.substring_index(value, "@", 1)
     email = F.concat(permute_text(local, key, "email"), F.substring(value, F.length(local) + 1, F.length(value)))
 
-    return (F.when(F.contains(value, F.lit("@")), email)
-            .when(_exactly(value, IPV4), ipv4)
-            .when(_exactly(value, ISO_DATE), iso_date)
-            .when(_exactly(value, DOTTED_DATE), dotted)
-            .when(_exactly(value, SLASHED_DATE), slashed)
-            .when(_exactly(value, SOCIAL), social)
-            .when(_exactly(value, IBAN), account)
-            .when(_exactly(value, CARD), card)
-            .otherwise(phone))
+    single = (F.when(F.contains(value, F.lit("@")), email)
+              .when(_exactly(value, IPV4), ipv4)
+              .when(_exactly(value, ISO_DATE), iso_date)
+              .when(_exactly(value, DOTTED_DATE), dotted)
+              .when(_exactly(value, SLASHED_DATE), slashed)
+              .when(_exactly(value, SOCIAL), social)
+              .otherwise(phone))
+    run = value.rlike("^[A-Z0-9]+(?:[ -][A-Z0-9]+)*$") & ~_exactly(value, "|".join([ISO_DATE, SOCIAL, PHONE]))
+    return F.when(run, _numbers(value, key)).otherwise(_let(single, lambda new: F.struct(
+        F.coalesce(new, value).alias("text"), new.isNotNull().cast("int").alias("n"))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values in ``text`` by keyed pseudonyms of the same format.
 
-    Covers card numbers (valid check digit), bank account numbers (valid
-    remainder), social security numbers, telephone numbers, IPv4 addresses,
+    Covers card numbers (valid check digit) and bank account numbers (valid
+    remainder), also where other digits or capitals stand beside them, social security numbers, telephone numbers, IPv4 addresses,
     calendar dates (ISO, dd.MM.yyyy, and slashed ones read month first where
     possible) and the local part of e-mail addresses.  Returns the columns of
     ``docs`` with the new ``text`` and ``n_pseudonyms``, the number of values
@@ -224,10 +315,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
                               "__between": F.when(hint, F.split("text", shape, -1))})
     named = spans.withColumn("__new", F.when(F.size("__values") > 0,
                                              F.transform("__values", lambda v: _pseudonym(v, key))))
-    filled = F.zip_with("__between", F.zip_with("__new", "__values", lambda new, old: F.coalesce(new, old)),
-                        lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    filled = F.zip_with("__between", "__new", lambda gap, new: F.concat(gap, F.coalesce(new["text"], F.lit(""))))
     return (named.withColumn("text", F.when(F.size("__values") > 0, F.array_join(filled, "")).otherwise(F.col("text")))
-            .withColumn("n_pseudonyms", F.coalesce(F.size(F.filter("__new", lambda x: x.isNotNull())), F.lit(0))
+            .withColumn("n_pseudonyms", F.coalesce(F.aggregate("__new", F.lit(0), lambda n, new: n + new["n"]), F.lit(0))
                         .cast("long"))
             .drop("__values", "__between", "__new"))
 

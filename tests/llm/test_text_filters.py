@@ -165,6 +165,30 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert run("k")[11].text == got[11].text != run("other")[11].text
 
 
+def test_numbers_beside_other_groups_are_replaced(spark):
+    # All values below are made up for the test.
+    card, account = "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    around = [("", " 12/27"), ("", " 1111 123"), ("", " 123"), ("no. 12 ", ""), ("no. 12 34 ", " 56 78 90 12"),
+              ("2001 2002 ", " 12.50"), ("", " 12abc")]
+    others = ["4222 222 222 222 12", "XX", f"{card} {card}", f"{card} 2027-01-09", "order 12345 2027-01-09",
+              f"{account} {account} {card}", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", f"AT12 {card}",
+              "7536784127813050 4845168114407329", "7536 7841 2781 3050 12/27"]
+    texts = [card, account, *[a + card + b for a, b in around], f"{account} BIC BKAUATWW", f"IBAN {account} 12", *others]
+    got = [(r.text, r.n_pseudonyms) for r in pseudonyms.pseudonymise(_docs(spark, texts), "k").orderBy("doc_id").collect()]
+    new_card, new_account = got[0][0], got[1][0]
+    assert _luhn(new_card.replace(" ", "")) and new_card != card and new_account != account
+    assert got[2:9] == [(a + new_card + b, 1) for a, b in around]
+    assert got[9:11] == [(f"{new_account} BIC BKAUATWW", 1), (f"IBAN {new_account} 12", 1)]
+    rest = got[11:]
+    assert rest[0][1] == 1 and rest[0][0].endswith(" 12") and _luhn(rest[0][0][:-3].replace(" ", ""))
+    assert rest[1] == ("XX", 0) and rest[2] == (f"{new_card} {new_card}", 2)
+    assert rest[3][1] == 2 and rest[3][0].startswith(f"{new_card} ") and "2027-01-09" not in rest[3][0]
+    assert rest[4][1] == 1 and rest[4][0].startswith("order 12345 ") and "2027-01-09" not in rest[4][0]
+    assert rest[5] == (f"{new_account} {new_account} {new_card}", 3)
+    assert rest[6] == (others[6], 0) and rest[7] == (f"AT12 {new_card}", 1)
+    assert rest[8][1] == 2 and rest[9] == (" ".join(re.findall("....", rest[8][0][:16])) + " 12/27", 1)
+
+
 def test_pair_permutation_is_one_to_one(spark):
     pairs = spark.range(7 * 11).selectExpr("id div 11 a", "id % 11 b")
     new = pairs.select(pseudonyms.permute_pair(pairs.a, pairs.b, 7, 11, "k", "x").alias("p")).distinct()
