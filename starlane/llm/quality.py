@@ -1,8 +1,9 @@
 """Text quality scores from a support vector machine on naive Bayes features.
 
-A text is described by which n-grams occur in it.  Its words are reduced to their
-last two bytes, case kept, and whether they repeat the word before, which shows
-shouting, markup, tables and loops in any language.  Every n-gram indicator is
+A text is described by which n-grams occur in it, in two forms.  N-grams of whole
+words show what it says.  N-grams of words reduced to their last two bytes, case
+kept, and whether they repeat the word before, show shouting, markup, tables and
+loops in any language, also in words that no example holds.  Every n-gram indicator is
 scaled by the log ratio of its frequency in good and in bad texts, and a linear
 classifier with hinge loss is fitted on the scaled indicators by dual coordinate
 descent.  A logistic curve over held-back examples turns its margins into
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from starlane.llm.text import CASED, slices, word_ids
 from starlane.session import read_table
 
-BUCKETS = 1 << 16
+FORM_BUCKETS = 1 << 16  # n-grams of word endings
+WORD_BUCKETS = 1 << 22  # n-grams of whole words; about as many as ``SAMPLE`` documents hold
+BUCKETS = FORM_BUCKETS + WORD_BUCKETS
 LONGEST = 3  # words in an n-gram
 SAMPLE = 8_000  # most labelled documents that a model is fitted on
 GOOD = 0.3  # least score of a text that counts as good
@@ -50,12 +53,14 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     doc = np.repeat(np.arange(len(texts)), words.counts)
     again = np.concatenate([[False], (words.ids[1:] == words.ids[:-1]) & (doc[1:] == doc[:-1])])[:len(doc)]
     sign = words.endings.astype(np.uint64) + np.uint64(1 << 16) * again.astype(np.uint64) + np.uint64(1)
-    keys, gram = [], np.zeros(len(doc), np.uint64)
-    for n in range(min(LONGEST, len(doc))):
-        gram = (gram[:len(doc) - n] + sign[n:]) * np.uint64(0x9E3779B97F4A7C15)
-        gram ^= gram >> np.uint64(29)
-        whole = doc[n:] == doc[:len(doc) - n]
-        keys.append((doc[n:] * BUCKETS + (gram & np.uint64(BUCKETS - 1)).astype(np.int64))[whole])
+    keys = []
+    for tokens, first, size in ((sign, 0, FORM_BUCKETS), (words.ids, FORM_BUCKETS, WORD_BUCKETS)):
+        gram = np.zeros(len(doc), np.uint64)
+        for n in range(min(LONGEST, len(doc))):
+            gram = (gram[:len(doc) - n] + tokens[n:]) * np.uint64(0x9E3779B97F4A7C15)
+            gram ^= gram >> np.uint64(29)
+            whole = doc[n:] == doc[:len(doc) - n]
+            keys.append((doc[n:] * BUCKETS + first + (gram & np.uint64(size - 1)).astype(np.int64))[whole])
     keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
     return keys // BUCKETS, keys % BUCKETS
 
@@ -67,13 +72,13 @@ def _examples(docs: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
             for a, b in slices(batch.column(1)):
                 doc, bucket = _indicators(batch.column(1).slice(a, b - a))
                 ends = np.searchsorted(doc, np.arange(b - a + 1))
-                rows = [bucket[i:j].astype(np.uint16).tobytes() for i, j in zip(ends[:-1], ends[1:])]
+                rows = [bucket[i:j].astype(np.int32).tobytes() for i, j in zip(ends[:-1], ends[1:])]
                 yield pa.record_batch([batch.column(0).slice(a, b - a), pa.array(rows, pa.binary())],
                                       names=["label", "buckets"])
 
     rows = docs.mapInArrow(run, "label int, buckets binary").toPandas().sort_values(["label", "buckets"])
     rows = rows.sample(frac=1, random_state=1)  # any order of arrival gives the same model
-    return rows["label"].to_numpy(dtype=np.int64), [np.frombuffer(b, np.uint16).astype(np.int64) for b in rows["buckets"]]
+    return rows["label"].to_numpy(dtype=np.int64), [np.frombuffer(b, np.int32) for b in rows["buckets"]]
 
 
 def _descend(x: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, penalty: float = 1.0,
@@ -118,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     label, x = _examples(examples.select("label", "text"))
     good = int(label.sum())
     if good in (0, len(label)):
-        return Model(np.zeros(BUCKETS), 0.0, 0.0, float(np.log((good + 1) / (len(label) - good + 1))))
+        return Model(np.zeros(BUCKETS, np.float32), 0.0, 0.0, float(np.log((good + 1) / (len(label) - good + 1))))
     held = np.arange(len(x)) % 5 == 0
     if len(np.unique(label[~held])) < 2:
         held[:] = False
@@ -129,7 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     weights = weights * ratio
     used = np.flatnonzero(held if held.any() else ~held)
     margin = np.array([weights[x[i]].sum() / np.sqrt(max(len(x[i]), 1)) + bias for i in used])
-    return Model(weights, bias, *_curve(margin, label[used]))
+    return Model(weights.astype(np.float32), bias, *_curve(margin, label[used]))
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:

@@ -113,6 +113,21 @@ def test_quality_separates_held_out_texts(spark):
     assert quality.score_quality(docs, one).where("score > 0.9").count() == 242
 
 
+def test_quality_separates_texts_that_differ_in_vocabulary_only(spark):
+    # Made-up words: good and bad ones have the same endings and lengths.
+    rng = random.Random(5)
+    endings = ["ing", "ers", "ion", "ely"]
+    words = {1: [a + e for a in ("gard", "riv", "mount") for e in endings],
+             0: [a + e for a in ("casi", "lot", "jackp") for e in endings]}
+    shared = ["the", "and", "of", "with"]
+    rows = [(i, " ".join(rng.choice(words[i % 2] if rng.random() < 0.3 else shared) for _ in range(60)), i % 2)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.fit(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "label"))
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(300, 400))
+
+
 def test_pieces_equal_the_vocabulary_s_own_encoding(spark, vocabulary):
     rng = random.Random(10)
     texts = ["Hello world", "  two   blanks ", "", "\n\n x\t", "🙂 Ꮳé", " " * 40, "a" * 300, "hahaha bananana", "中文字符",
