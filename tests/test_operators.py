@@ -132,18 +132,21 @@ def test_star_key_checks_fail_on_repeated_or_dangling_keys(spark):
     from starlane.operators.quality import DataQualityError
     from starlane.plans.star_jobs import check_upsert_star
 
-    # Made-up star: song 's1' appears twice and a fact points at a missing artist.
-    songs = spark.createDataFrame([("s1",), ("s1",)], "song_id string")
+    # Made-up star: song 's1' appears twice; facts point at a missing artist and user, a song at a missing artist.
+    songs = spark.createDataFrame([("s1", "a8"), ("s1", "a8")], "song_id string, artist_id string")
     artists = spark.createDataFrame([("a1",)], "artist_id string")
     users = spark.createDataFrame([(1,)], "user_id long")
     time_ = spark.createDataFrame([(1,)], "start_time long")
-    facts = spark.createDataFrame([(1, "s1", "a9")], "songplay_id long, song_id string, artist_id string")
+    facts = spark.createDataFrame([(1, "s1", "a9", 2)],
+                                  "songplay_id long, song_id string, artist_id string, user_id long")
     tables = {"songs": songs, "artists": artists, "users": users, "time": time_, "songplays": facts}
     with pytest.raises(DataQualityError) as err:
         check_upsert_star(tables)
-    assert "songs.song_id" in str(err.value) and "artist_id -> artists" in str(err.value)
-    tables["songs"] = songs.distinct()
-    tables["songplays"] = facts.withColumn("artist_id", F.lit("a1"))
+    for broken in ("songs.song_id", "songplays.artist_id -> artists", "songplays.user_id -> users",
+                   "songs.artist_id -> artists"):
+        assert broken in str(err.value)
+    tables["songs"] = songs.distinct().withColumn("artist_id", F.lit("a1"))
+    tables["songplays"] = facts.withColumns({"artist_id": F.lit("a1"), "user_id": F.lit(1)})
     check_upsert_star(tables)
 
 
