@@ -6,12 +6,13 @@ probabilities of all of them, so a text's score doesn't hang on one segmentation
 Piece probabilities come from a bounded sample of labelled texts per language.
 
 Scoring is one pass without a shuffle.  Words repeat, so each task keeps the
-scores of recent words, within a fixed limit.
+scores of words within a fixed limit; when it is reached, those met in one text only go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -20,12 +21,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.llm.text import slices
 from starlane.llm.vocabulary import SPACE, Vocabulary, read_vocabulary
 from starlane.session import read_table
 
 SAMPLE = 1_000  # labelled texts per language that the model learns from, about
 SMOOTHING = 0.1
-LONGEST = 32  # characters scored as one; a longer word is cut, so that probabilities stay above zero
+LONGEST = 32  # characters in a piece; longer pieces are not used
 CACHED = 200_000  # words whose scores a task keeps
 UNKNOWN = "und"
 
@@ -42,9 +44,10 @@ class Model:
 class Scorer:
     """Scores words in every language of a model; made anew in each task."""
 
-    def __init__(self, model: Model):
-        self.model, self.rows = model, {}
+    def __init__(self, model: Model, cached: int = CACHED):
+        self.model, self.cached, self.rows = model, cached, {}
         self.logs = np.zeros((0, len(model.languages)))
+        self.uses = np.zeros(0, np.int64)
         self.pieces = ahocorasick.Automaton()
         for i, piece in enumerate(model.pieces):
             if i and len(piece) <= LONGEST:
@@ -52,50 +55,69 @@ class Scorer:
         self.pieces.make_automaton()
 
     def forward(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language, over all its segmentations."""
-        parts, owner = [], []
-        for i, word in enumerate(words):
-            word = SPACE + word
-            for at in range(0, len(word), LONGEST):
-                parts.append(word[at:at + LONGEST])
-                owner.append(i)
+        """Log probability of each word in each language, over all its segmentations.
+
+        All words advance together, one character at a time.  After every
+        ``LONGEST`` characters the sums that later pieces can build on are
+        scaled by the newest one, so that no word is too long for them.
+        """
+        parts = [SPACE + word for word in words]
         sizes = np.array([len(p) for p in parts])
-        ends = np.cumsum(sizes + 1) - 1  # each part is followed by a line break, which no piece holds
+        ends = np.cumsum(sizes + 1) - 1  # each word is followed by a line break, which no piece holds
         starts = ends - sizes
-        found = np.array(list(self.pieces.iter("\n".join(parts))), dtype=np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(self.pieces.iter("\n".join(parts))), np.int64).reshape(-1, 2)
         stop, piece, size = found[:, 0] + 1, found[:, 1] // (LONGEST + 1), found[:, 1] % (LONGEST + 1)
         single = np.zeros(ends[-1] + 1, dtype=bool)
         single[stop[size == 1]] = True
-        single[starts] = True  # a part's start is no character's end
+        single[starts] = True  # a word's start is no character's end
         other = np.flatnonzero(~single)
         stop, piece = np.concatenate([stop, other]), np.concatenate([piece, np.zeros_like(other)])
         start = stop - np.concatenate([size, np.ones_like(other)])
-        depth = stop - np.repeat(starts, sizes + 1)[np.minimum(stop, ends[-1])]
+        depth = stop - np.repeat(starts, sizes + 1)[stop]
         order = np.lexsort((stop, depth))
         stop, start, piece = stop[order], start[order], piece[order]
-        bounds = np.searchsorted(depth[order], np.arange(1, LONGEST + 2))
+        bounds = np.searchsorted(depth[order], np.arange(1, sizes.max() + 2))
         alpha = np.zeros((ends[-1] + 1, len(self.model.languages)))
         alpha[starts] = 1
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            if a < b:
-                first = np.flatnonzero(np.concatenate([[True], stop[a + 1:b] != stop[a:b - 1]]))
-                alpha[stop[a:b][first]] = np.add.reduceat(
-                    alpha[start[a:b]] * self.model.probabilities[piece[a:b]], first, axis=0)
-        logs = np.log(alpha[ends])
-        return np.add.reduceat(logs, np.searchsorted(owner, np.arange(len(words))), axis=0)
+        scaled = np.zeros((len(words), len(self.model.languages)))
+        for at, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), 1):
+            first = np.flatnonzero(np.concatenate([[True], stop[a + 1:b] != stop[a:b - 1]]))
+            alpha[stop[a:b][first]] = np.add.reduceat(
+                alpha[start[a:b]] * self.model.probabilities[piece[a:b]], first, axis=0)
+            if at % LONGEST == 0:
+                longer = np.flatnonzero(sizes > at)
+                newest = alpha[starts[longer] + at]
+                scaled[longer] += np.log(newest)
+                alpha[starts[longer, None] + np.arange(at - LONGEST + 1, at + 1)] /= newest[:, None]
+        return np.log(alpha[ends]) + scaled
+
+    def _make_room(self) -> None:
+        """Forget words met in only one text since the last time, and all but the most used half of a full cache."""
+        order = np.argsort(-self.uses, kind="stable")[:self.cached // 2]
+        keep = np.sort(order[self.uses[order] > 1])
+        place = np.full(len(self.uses), -1)
+        place[keep] = np.arange(len(keep))
+        self.rows = {w: k for w, k in zip(self.rows, place.tolist()) if k >= 0}
+        self.logs, self.uses = self.logs[keep], np.ones(len(keep), np.int64)
 
     def texts(self, texts: list[str]) -> np.ndarray:
         """Log probability of each text in each language."""
-        if len(self.rows) > CACHED:
-            self.rows, self.logs = {}, self.logs[:0]
+        if len(self.rows) > self.cached:
+            self._make_room()
         rows, split = self.rows, [t.lower().split() for t in texts]
-        new = list({w for words in split for w in words if w not in rows})
+        new = list(dict.fromkeys(w for words in split for w in words if w not in rows))
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
             rows.update(zip(part, range(len(rows), len(rows) + len(part))))
             self.logs = np.concatenate([self.logs, self.forward(part)])
-        return np.array([self.logs[[rows[w] for w in words]].sum(axis=0) if words else 0 * self.model.priors
-                         for words in split])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        sums = np.zeros((len(texts), len(self.model.languages)))
+        for i, words in enumerate(split):
+            if words:
+                at = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
+                self.uses[at] += 1
+                sums[i] = self.logs[at].sum(axis=0)
+        return sums
 
 
 def learn(docs: DataFrame, vocabulary: Vocabulary, sample: int = SAMPLE) -> Model:
@@ -143,8 +165,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
+            for a, b in slices(batch.column(names.index("text"))):
+                part = batch.slice(a, b - a)
                 texts = [t or "" for t in part.column(names.index("text")).to_pylist()]
                 langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 known = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]

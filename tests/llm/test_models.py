@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -50,8 +51,33 @@ def test_forward_pass_sums_all_segmentations():
     words = ["a", "abab", "zab", "b", "ababababa"]
     assert np.allclose(language.Scorer(model).forward(words),
                        np.log([[total(SPACE + w, k) for k in (0, 1)] for w in words]))
-    long = language.Scorer(model).forward(["ab" * 5000])
-    assert np.isfinite(long).all()
+
+
+def test_long_words_are_summed_whole():
+    names = ["", SPACE, "a", "ab", "aba", "ba", "ab" * 8]
+    counts = np.random.default_rng(6).random((len(names), 2))
+    model = language.Model(["x", "y"], np.array([0.5, 0.5]), names, counts)
+    word = SPACE + "ab" * 400 + "z" * 90
+    exact = []
+    for k in (0, 1):
+        chance = [Fraction(float(p)) for p in model.probabilities[:, k]]
+        total = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            ways = [(n, names.index(p)) for n in range(1, min(end, 16) + 1)
+                    if (p := word[end - n:end]) in names[1:]] + ([(1, 0)] if word[end - 1] not in names else [])
+            total.append(sum(total[end - n] * chance[i] for n, i in ways))
+        exact.append(math.log(total[-1].numerator) - math.log(total[-1].denominator))
+    assert np.allclose(language.Scorer(model).forward(["b", word[1:], "a"])[1], exact)
+
+
+def test_a_full_word_cache_changes_no_score():
+    rng = random.Random(3)
+    names = ["", SPACE, *"abcdefgh"]
+    model = language.Model(["x", "y"], np.array([0.5, 0.5]), names, np.random.default_rng(1).random((10, 2)))
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=2)) for _ in range(20)) for _ in range(60)]
+    small, large = language.Scorer(model, cached=30), language.Scorer(model)
+    for i in range(0, 60, 5):
+        assert np.allclose(small.texts(texts[i:i + 5]), large.texts(texts[i:i + 5]))
 
 
 def test_languages_of_held_out_texts(spark, vocabulary):
