@@ -81,8 +81,11 @@ def stage_songs(catalog: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(log: DataFrame) -> DataFrame:
-    """The log as staged: one column per JSON field, ts as a UTC timestamp, user id as bigint."""
+def stage_events(log: DataFrame, *others: str) -> DataFrame:
+    """The log as staged: one column per JSON field, ts as a UTC timestamp, user id as bigint.
+
+    Columns named in ``others`` are kept as they are.
+    """
     uid = F.when(F.col("userId") != F.lit(""), user_id_bigint())
     return log.select(
         "artist", "auth",
@@ -93,7 +96,7 @@ def stage_events(log: DataFrame) -> DataFrame:
         F.col("status").cast("int").alias("status"),
         epoch_ms_to_timestamp("ts").alias("ts"),
         F.col("userAgent").alias("user_agent"),
-        uid.alias("user_id"),
+        uid.alias("user_id"), *others,
     )
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from starlane.sources.readers import csv_skip_lines
 
+_LISTED = "spark.sql.hive.manageFilesourcePartitions"
+
 
 def new_version(root: str, name: str) -> str:
     """A fresh folder for the next version of table ``name`` under ``root``."""
@@ -64,54 +66,89 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _shape(schema: T.StructType) -> list[tuple[str, T.DataType]]:
-    return [(f.name, f.dataType) for f in schema.fields]
+def _columns(schema: T.StructType, partition_by: Sequence[str]) -> list[T.StructField]:
+    """Columns in table order: partition columns come last."""
+    return [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
+
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
+    return {r.col_name: r.data_type for r in rows}
 
-def _ddl(schema: T.StructType, partition_by: Sequence[str]) -> str:
-    data = [f for f in schema.fields if f.name not in partition_by]
-    parts = [schema[c] for c in partition_by]
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
 
+def _create(spark: SparkSession, name: str, location: str, schema: T.StructType,
+            partition_by: Sequence[str], listed: bool) -> None:
+    """Add a catalog table over ``location``.
 
-def _point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    """Point unpartitioned catalog table ``name`` at ``location`` (recreated if its columns changed)."""
-    same = (spark.catalog.tableExists(name)
-            and not any(c.isPartition for c in spark.catalog.listColumns(name))
-            and _shape(spark.table(name).schema) == _shape(schema))
+    The partitions of a ``listed`` table are entries of the catalog, which can be
+    pointed elsewhere one by one; otherwise they are the folders in its location.
+    """
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _columns(schema, partition_by))
+    by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else ""
+    before = spark.conf.get(_LISTED)
+    spark.conf.set(_LISTED, str(listed).lower())
+    try:
+        spark.sql(f"CREATE TABLE {_quoted(name)} ({ddl}) USING parquet {by}LOCATION '{location}'")
+    finally:
+        spark.conf.set(_LISTED, before)
+
+
+def _take_over(spark: SparkSession, name: str, new: str) -> None:
+    """Give table ``new`` the name ``name``; if that fails, the table that had it keeps it."""
+    old = f"{name}__until_{uuid.uuid4().hex}"
+    taken = spark.catalog.tableExists(name)
+    if taken:
+        spark.sql(f"ALTER TABLE {_quoted(name)} RENAME TO {_quoted(old)}")
+    try:
+        spark.sql(f"ALTER TABLE {_quoted(new)} RENAME TO {_quoted(name)}")
+    except Exception:
+        if taken:
+            spark.sql(f"ALTER TABLE {_quoted(old)} RENAME TO {_quoted(name)}")
+        raise
+    # Dropping an external table removes its catalog entry, never its files; any other stays under its new name.
+    if taken and _details(spark, old).get("Type") == "EXTERNAL":
+        spark.sql(f"DROP TABLE {_quoted(old)}")
+
+
+def _point_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
+                 partition_by: Sequence[str] = ()) -> None:
+    """Switch catalog table ``name`` to the files at ``location``.
+
+    This is one catalog change while columns and partition columns stay the
+    same.  Otherwise a new table takes over the name.
+    """
+    same = False
+    if spark.catalog.tableExists(name):
+        found = [(c.name, c.isPartition) for c in spark.catalog.listColumns(name)]
+        wanted = _columns(schema, partition_by)
+        same = (found == [(f.name, f.name in partition_by) for f in wanted]
+                and [f.dataType for f in spark.table(name).schema] == [f.dataType for f in wanted]
+                and not {"Partition Provider", "Num Buckets"} & set(_details(spark, name)))
     if same:
         spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
     else:
-        # Dropping a table that has a location removes the catalog entry only, never its files.
-        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-        spark.sql(f"CREATE TABLE {_quoted(name)} ({_ddl(schema, [])}) USING parquet LOCATION '{location}'")
+        new = f"{name}__new_{uuid.uuid4().hex}"
+        _create(spark, new, location, schema, partition_by, listed=False)
+        _take_over(spark, name, new)
     spark.catalog.refreshTable(name)
 
 
-def _create_partitioned(spark: SparkSession, name: str, location: str, schema: T.StructType,
-                        partition_by: Sequence[str]) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-    spark.sql(f"CREATE TABLE {_quoted(name)} ({_ddl(schema, partition_by)}) USING parquet "
-              f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) LOCATION '{location}'")
-
-
 def replace_table(df: DataFrame, name: str, root: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of catalog table ``name`` under ``root`` and switch to it.
 
-    Returns this version as stored, with ``df``'s column order and types; a
-    later replacement doesn't change it.
+    ``name`` may start with a database.  The switch comes after the write, so a
+    failure before or in it leaves the old version readable.  Returns this
+    version as stored, with ``df``'s column order and types; a later
+    replacement doesn't change it.
     """
     spark = df.sparkSession
     location = new_version(root, name)
     if partition_by:
         partitioned_sink(df, location, partition_by)
-        _create_partitioned(spark, name, location, df.schema, partition_by)
-        spark.sql(f"ALTER TABLE {_quoted(name)} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
     else:
         parquet_sink(df, location)
-        _point_table(spark, name, location, df.schema)
+    _point_table(spark, name, location, df.schema, partition_by or ())
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
@@ -135,7 +172,7 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
     location = new_version(root, name)
     partitioned_sink(df, location, partition_by)
     if not spark.catalog.tableExists(name):
-        _create_partitioned(spark, name, location, df.schema, partition_by)
+        _create(spark, name, location, df.schema, partition_by, listed=True)
     # One row per partition written, so at most one per listed partition.
     written = spark.read.schema(df.schema).parquet(location).select(*partition_by).distinct().collect()
     present = {tuple(r) for r in written}
@@ -155,17 +192,22 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
     return spark.table(name).select(*df.columns)
 
 
+def ensure_partitioned(spark: SparkSession, name: str, root: str, schema: T.StructType,
+                       values: Mapping[str, object]) -> None:
+    """Create catalog table ``name`` without rows unless it exists, partitioned by columns like ``values``."""
+    if not spark.catalog.tableExists(name):
+        parts = [T.StructField(c, T.LongType() if isinstance(v, int) else T.StringType())
+                 for c, v in values.items()]
+        _create(spark, name, f"{root.rstrip('/')}/{name}", T.StructType(schema.fields + parts), list(values), listed=True)
+
+
 def replace_partition(df: DataFrame, name: str, root: str, values: Mapping[str, object]) -> None:
     """Store ``df`` (rows of one partition, without its partition columns) as a new version of
     partition ``values`` of catalog table ``name``, creating the table on first use."""
     spark = df.sparkSession
     folder = new_version(root, name) + "/" + "/".join(f"{c}={v}" for c, v in values.items())
     df.write.parquet(folder)
-    if not spark.catalog.tableExists(name):
-        parts = [T.StructField(c, T.LongType() if isinstance(v, int) else T.StringType())
-                 for c, v in values.items()]
-        schema = T.StructType(df.schema.fields + parts)
-        _create_partitioned(spark, name, f"{root.rstrip('/')}/{name}", schema, list(values))
+    ensure_partitioned(spark, name, root, df.schema, values)
     spec = _spec(values)
     spark.sql(f"ALTER TABLE {_quoted(name)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
     spark.sql(f"ALTER TABLE {_quoted(name)} PARTITION ({spec}) SET LOCATION '{folder}'")
@@ -174,18 +216,22 @@ def replace_partition(df: DataFrame, name: str, root: str, values: Mapping[str,
 
 def clustered_sink(df: DataFrame, name: str, root: str, buckets: int,
                    bucket_by: Sequence[str], sort_by: Sequence[str] | None = None) -> DataFrame:
-    """Store ``df`` bucketed on ``bucket_by`` (sorted within buckets) as a new version of ``name``.
+    """Store ``df`` bucketed on ``bucket_by`` (sorted within files) as a new version of ``name``.
 
     Two tables bucketed the same way on their join key join without an
-    exchange, and all rows of one key sit in one bucket, in sort order.
+    exchange, and a lookup of one key reads one bucket.  Rows are dealt out as
+    the buckets are, so a bucket is one file however many tasks ``df`` has.
+    Adaptive execution splits a bucket above its advisory partition size, such
+    as that of a very frequent key, over several tasks and files.
     """
-    # Dealt out as the buckets are, so each bucket is one file however many tasks ``df`` has.
-    writer = df.repartition(buckets, *bucket_by).write.mode("overwrite").format("parquet").option("path", new_version(root, name))
-    writer = writer.bucketBy(buckets, *bucket_by)
+    dealt = df.hint("rebalance", buckets, *[F.col(c) for c in bucket_by])
+    new = f"{name}__new_{uuid.uuid4().hex}"
+    writer = dealt.write.format("parquet").option("path", new_version(root, name)).bucketBy(buckets, *bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
-    # The previous version's catalog entry is replaced; its files stay where they are.
-    writer.saveAsTable(name)
+    writer.saveAsTable(new)
+    _take_over(df.sparkSession, name, new)
+    df.sparkSession.catalog.refreshTable(name)
     return df.sparkSession.table(name)
 
 

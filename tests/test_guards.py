@@ -67,3 +67,47 @@ def test_control_characters_and_gzip_files_in_access_logs(spark, tmp_path):
     assert got[lines[0]].endpoint == "/a\u0001b" and got[lines[0]].content_size == 12
     assert got[lines[1]].response_code == 404 and got[lines[1]].protocol == ""
     assert [got[x].valid for x in lines] == [True, True, False]
+
+
+def test_a_failed_switch_leaves_the_old_table(spark, scratch_dir, monkeypatch):
+    by_parity = lambda n: spark.range(n).selectExpr("id", "id % 2 p")
+    for name, new, by in (("kept_same", by_parity(9), ["p"]), ("kept_other", spark.range(9), None)):
+        replace_table(by_parity(3), name, scratch_dir, ["p"])
+        with monkeypatch.context() as m:
+            run = spark.sql
+
+            def broken(text, *args, **kwargs):
+                # Made-up failure of the catalog at the moment of the switch.
+                if "SET LOCATION" in text or text.endswith(f"RENAME TO `{name}`") and "__new_" in text:
+                    raise RuntimeError("catalog is gone")
+                return run(text, *args, **kwargs)
+
+            m.setattr(spark, "sql", broken)
+            with pytest.raises(RuntimeError, match="gone"):
+                replace_table(new, name, scratch_dir, by)
+        assert spark.table(name).count() == 3
+        replace_table(new, name, scratch_dir, by)
+        assert spark.table(name).count() == 9
+
+
+def test_a_hot_bucket_is_written_by_several_tasks_and_joined_without_exchange(spark, scratch_dir):
+    # Made-up keys: nine rows of ten share one.
+    rows = spark.range(200_000).selectExpr("if(id % 10 > 0, 7, id) AS k", "uuid() AS v")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        hot = clustered_sink(rows, "hot_bucket", scratch_dir, 4, ["k"])
+    finally:
+        spark.conf.set(size, before)
+    files = hot.groupBy("_metadata.file_path").count().collect()
+    assert len(files) >= 8 and max(r["count"] for r in files) < 60_000
+    other = clustered_sink(spark.range(50).selectExpr("id AS k", "id AS w"), "cold_bucket", scratch_dir, 4, ["k"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = hot.join(other, "k")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 180_000 + 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -182,3 +182,34 @@ def test_dense_ids_number_identical_rows_with_a_position_tiebreak(spark):
     rows = out.orderBy("n").collect()
     assert [r.n for r in rows] == list(range(1, 3001))
     assert [r.v for r in rows] == sorted(r.v for r in rows)
+
+
+def test_reference_report_counts_nulls_and_orphans_and_fails_on_orphans(spark):
+    from starlane.operators.quality import DataQualityError
+    from starlane.plans.star_jobs import check_references, count_references
+
+    # Made-up star: artist 'a1' twice among the parents, one unknown user, one play without a song.
+    tables = {
+        "songs": spark.createDataFrame([], "song_id string, artist_id string"),
+        "artists": spark.createDataFrame([("a1",), ("a1",), (None,)], "artist_id string"),
+        "users": spark.createDataFrame([(1,)], "user_id long"),
+        "time": spark.createDataFrame([(5,)], "start_time long"),
+        "songplays": spark.createDataFrame([(1, None, "a1", 5), (2, None, "a1", 5), (1, None, None, 5)],
+                                           "user_id long, song_id string, artist_id string, start_time long"),
+    }
+    got = {(r.child_table, r.child_column): (r.n_rows, r.n_null, r.n_orphans)
+           for r in count_references({"upsert": tables}).collect()}
+    assert got == {("songplays", "user_id"): (3, 0, 1), ("songplays", "song_id"): (3, 3, 0),
+                   ("songplays", "artist_id"): (3, 1, 0), ("songplays", "start_time"): (3, 0, 0),
+                   ("songs", "artist_id"): (0, 0, 0)}
+    with pytest.raises(DataQualityError, match="songplays.*user_id"):
+        check_references({"upsert": tables})
+
+
+def test_a_torn_catalog_line_fails_the_load(spark, tmp_path):
+    from starlane.plans.star_jobs import stage_songs_load
+
+    # Made-up catalog file whose second record is cut short.
+    (tmp_path / "a.json").write_text('{"song_id": "s1", "title": "Tune"}\n{"song_id": "s2", "ti')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        stage_songs_load(spark, str(tmp_path), str(tmp_path / "out"))

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from starlane.streaming import incremental
@@ -70,3 +71,40 @@ def test_songplays_append_resolves_songs_and_keeps_ids_unique(spark, scratch_dir
     rows = again.collect()
     assert sorted(((r.user_id, r.song_id) for r in rows), key=repr) == [(7, "SO1"), (7, None), (8, "SO1")]
     assert len({r.songplay_id for r in rows}) == 3
+
+
+def test_guarded_load_sets_torn_lines_aside_and_survives_a_stop_between_its_writes(spark, scratch_dir, monkeypatch):
+    src = os.path.join(scratch_dir, "guarded_src")
+    root, ckpt = os.path.join(scratch_dir, "guarded_tables"), os.path.join(scratch_dir, "guarded_ckpt")
+    load = lambda: incremental.guarded_load(spark, src, SCHEMA, "guarded_t", root, ckpt)
+    os.makedirs(src)
+    assert [t.count() for t in load()] == [0, 0]
+    # Made-up log lines: whole, cut short, empty, two records on one line, a wrong type.
+    whole = ['{"page": "Home", "level": "free", "ts": 1}', '{"ts": 2}', '  {"page": "x", "ts": 3, "more": [1, {}]} ']
+    torn = ['{"page": "Home", "le', "", '{"ts": 4}{"ts": 5}', '{"ts": "soon"}', "null"]
+    with open(os.path.join(src, "a.json"), "w") as f:
+        f.write("\n".join([whole[0], torn[0], torn[1], whole[1], torn[2]]) + "\n")
+    write = incremental.replace_partition
+
+    def stop(df, name, *args):
+        if name.endswith("_quarantine"):
+            raise RuntimeError("stopped")  # made-up loss of the driver between the two writes
+        write(df, name, *args)
+
+    monkeypatch.setattr(incremental, "replace_partition", stop)
+    with pytest.raises(Exception, match="stopped"):
+        load()
+    monkeypatch.undo()
+    good, bad = load()
+    assert sorted(r.ts for r in good.collect()) == [1, 2]
+    assert sorted(r.line for r in bad.collect()) == sorted(torn[:3])
+    with open(os.path.join(src, "b.json"), "w") as f:
+        f.write("\n".join([whole[2], *torn[3:]]))
+    os.utime(os.path.join(src, "b.json"), (0, 0))  # older than any file before it
+    for _ in range(2):  # the second run finds nothing new
+        good, bad = load()
+        assert sorted((r.ts, r.page) for r in good.collect()) == [(1, "Home"), (2, None), (3, "x")]
+        assert sorted(r.line for r in bad.collect()) == sorted(torn)
+    counts = {os.path.basename(r.source_file): (r.n_loaded, r.n_quarantined)
+              for r in incremental.loaded_lines(good, bad).collect()}
+    assert counts == {"a.json": (2, 3), "b.json": (1, 2)}
