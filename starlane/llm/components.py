@@ -1,7 +1,8 @@
-"""Connected components of a links table, by alternating large-star and small-star steps."""
+"""Connected components: of a links table by alternating large-star and small-star steps, or of links in memory."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ def _with_least(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node it can reach.
 
-    ``links`` holds pairs of numbers in columns ``a`` and ``b``, in either
+    ``links`` holds pairs of comparable values in columns ``a`` and ``b``, in either
     order, repeats allowed.  Returns ``node`` and ``root``, without the roots
     themselves.  Each step points nodes at smaller neighbours until all links
     of a component end at its smallest node; the number of steps grows with the
@@ -37,3 +38,14 @@ def components(links: DataFrame) -> DataFrame:
         small = _with_least(large).select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("l"))
         stars = stored(small.select("l.*").where(F.col("a") != F.col("b")).distinct(), "components/small")
+
+
+def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each a and b; ``root`` names every item's smallest group member."""
+    while len(a):
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(up := root[root], root):
+            root[:] = up

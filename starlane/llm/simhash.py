@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm.components import components
+from starlane.llm.components import components, merge
 from starlane.llm.tables import stored
 from starlane.llm.text import BLANK_SEPARATED
 from starlane.session import read_table
@@ -64,17 +64,6 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
 
 
-def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the groups of each a and b; ``root`` names every item's smallest group member."""
-    while len(a):
-        a, b = root[a], root[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(up := root[root], root):
-            root[:] = up
-
-
 def trie_groups(bits: np.ndarray, subtrie: np.ndarray, skip: int, budget: int) -> np.ndarray:
     """Group fingerprints linked within ``budget`` bits, looking only inside each subtrie.
 
@@ -84,7 +73,7 @@ def trie_groups(bits: np.ndarray, subtrie: np.ndarray, skip: int, budget: int) -
     n = len(bits)
     root = np.arange(n)
     near = np.flatnonzero((subtrie[1:] == subtrie[:-1]) & (np.bitwise_count(bits[1:] ^ bits[:-1]) <= budget))
-    _merge(root, near, near + 1)
+    merge(root, near, near + 1)
     first = np.flatnonzero(np.concatenate([[True], subtrie[1:] != subtrie[:-1]])) if n else np.zeros(0, np.int64)
     last = np.append(first[1:], n)
     # A stack of frontiers; each holds node pairs of one depth: two ranges of fingerprints, and the errors so far.
@@ -125,7 +114,7 @@ def _compare(bits: np.ndarray, root: np.ndarray, pairs: np.ndarray, budget: int)
         k = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         a, b = a0[s][at] + k // width[at], b0[s][at] + k % width[at]
         close = (a < b) & (np.bitwise_count(bits[a] ^ bits[b]) <= budget)
-        _merge(root, a[close], b[close])
+        merge(root, a[close], b[close])
 
 
 def _links(parts: DataFrame, width: int, budget: int) -> DataFrame:

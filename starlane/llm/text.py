@@ -67,7 +67,7 @@ def ranges(lengths: pa.Array, most: int) -> Iterator[tuple[int, int]]:
 def word_ids(texts: pa.Array, table: bytes) -> Words:
     """Split each text into words by ``table`` and name every word by a 64-bit hash of its bytes.
 
-    A null text has no words.  Words of up to eight bytes never share an id.
+    A null text has no words.  Different words of up to eight bytes and equal length never share an id.
     """
     column = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = column.buffers()
@@ -95,7 +95,7 @@ def word_ids(texts: pa.Array, table: bytes) -> Words:
 def _hash(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Mix each word eight bytes at a time; words over 64 bytes are hashed one by one."""
     eights = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    ids = length.astype(np.uint64) // np.uint64(9) * np.uint64(0x9E3779B97F4A7C15)  # 0 for up to 8 bytes
+    ids = length.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # else NULs at the end would not count
     rows, done = np.flatnonzero(length <= 64), 0
     while len(rows):
         rest = np.minimum(length[rows] - done, 8).astype(np.uint64)
