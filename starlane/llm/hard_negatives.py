@@ -164,9 +164,11 @@ class Block:
 def _search(asks: DataFrame, others: DataFrame, width: int, top: int, same: bool) -> DataFrame:
     """The ``top`` vectors of ``others`` for every range of ``asks``, with the asker's label or with another.
 
-    Both sides have a ``part``, and only rows of equal parts meet.  ``asks``
-    has ``vec_id``, ``label``, ``v`` and ``ranges`` (``of``, ``low``, ``high``).
+    ``asks`` has ``vec_id``, ``label``, ``v`` and ``ranges`` (``of``, ``low``,
+    ``high``).  For the ``same`` label, only rows of one label are dealt out together.
     """
+    part = (F.col("label") if same else F.lit(0).cast("long")).alias("part")
+    asks, others = asks.select(part, "*"), others.select(part, "*")
     cores = others.sparkSession.sparkContext.defaultParallelism
     block = max(1, BLOCK_NUMBERS // max(width, 1))
     n = F.col("n_others")
@@ -175,12 +177,18 @@ def _search(asks: DataFrame, others: DataFrame, width: int, top: int, same: bool
         others.groupBy("part").agg(F.count("*").alias("n_others")), "part").select(
         "part", F.ceil(F.col("n_asks") / block).alias("blocks"), lanes.alias("lanes")), "negatives/sizes")
 
+    if same:
+        sized = lambda rows: rows.join(sizes, "part")
+    else:
+        whole = sizes.first() or {"blocks": 1, "lanes": 1}
+        sized = lambda rows: rows.withColumns({c: F.lit(whole[c]).cast("long") for c in ("blocks", "lanes")})
+
     own, every = F.xxhash64("vec_id"), lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    held = asks.join(sizes, "part").select(
+    held = sized(asks).select(
         "part", F.pmod(own, "blocks").alias("block"), every("lanes").alias("lane"), F.lit(0).alias("kind"),
         "vec_id", "label", "v", "ranges", *[F.lit(None).cast(t).alias(c) for c, t in
                                             (("code", "binary"), ("along", "double"), ("across", "double"))])
-    passing = others.join(sizes, "part").select(
+    passing = sized(others).select(
         "part", every("blocks").alias("block"), F.pmod(own, "lanes").alias("lane"), F.lit(1).alias("kind"),
         "vec_id", "label", "v", F.lit(None).cast(asks.schema["ranges"].dataType).alias("ranges"), "code", "along", "across")
     dealt = held.unionByName(passing).repartition("part", "block", "lane").sortWithinPartitions(
@@ -251,16 +259,15 @@ def hard_negatives(rows: DataFrame, anchors: Column | str, positives: int = POSI
     chosen = vectors.where(anchors).select("vec_id", "label", "v")
 
     any_score = F.array(F.struct(F.lit(0).cast("long").alias("of"), F.lit(-2 ** 62).alias("low"), F.lit(2 ** 62).alias("high")))
-    near = stored(_search(chosen.withColumns({"part": F.col("label"), "ranges": any_score}),
-                          vectors.withColumn("part", F.col("label")), width, positives, same=True), "negatives/positives")
+    near = stored(_search(chosen.withColumn("ranges", any_score), vectors, width, positives, same=True),
+                  "negatives/positives")
 
     score = F.col("score")
     least = F.ceil(score * percent / F.lit(100).cast("decimal(3,0)")).cast("long")
     ranges = near.groupBy("anchor_id").agg(F.collect_list(F.struct(
         F.col("vec_id").alias("of"), least.alias("low"), score.alias("high"))).alias("ranges"))  # one for each positive
     asks = chosen.join(ranges, chosen["vec_id"] == ranges["anchor_id"]).drop("anchor_id")
-    whole = F.lit(0).cast("long")
-    found = _search(asks.withColumn("part", whole), vectors.withColumn("part", whole), width, negatives, same=False)
+    found = _search(asks, vectors, width, negatives, same=False)
     pairs = near.select("anchor_id", F.col("vec_id").alias("positive_id"), score.alias("positive_score"))
     return found.select("anchor_id", F.col("of").alias("positive_id"), "rank", F.col("vec_id").alias("negative_id"),
                         score.alias("negative_score")).join(pairs, ["anchor_id", "positive_id"]).select(
