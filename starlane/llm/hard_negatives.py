@@ -173,10 +173,10 @@ def _search(asks: DataFrame, others: DataFrame, width: int, top: int, same: bool
     block = max(1, BLOCK_NUMBERS // max(width, 1))
     n = F.col("n_others")
     lanes = F.greatest(F.ceil(n / LANE), F.least(F.ceil(n / SHORT_LANE), F.lit(cores).cast("long")))
-    sizes = stored(asks.groupBy("part").agg(F.count("*").alias("n_asks")).join(
-        others.groupBy("part").agg(F.count("*").alias("n_others")), "part").select(
+    counted = asks.select("part", F.lit(True).alias("asks")).unionByName(others.select("part", F.lit(False).alias("asks")))
+    sizes = stored(counted.groupBy("part").agg(
+        F.count_if("asks").alias("n_asks"), F.count_if(~F.col("asks")).alias("n_others")).where("n_asks > 0").select(
         "part", F.ceil(F.col("n_asks") / block).alias("blocks"), lanes.alias("lanes")), "negatives/sizes")
-
     if same:
         sized = lambda rows: rows.join(sizes, "part")
     else:
