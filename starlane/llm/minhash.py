@@ -35,8 +35,8 @@ from starlane.session import read_table
 SHINGLE = 5
 PERCENT = 85  # least similarity of linked documents
 COORDINATES, POSTED, MATCHES = 64, 12, 36
-MOST_POSTED = 4_096  # documents of one posting list compared in one piece
-MOST_SHINGLES = 1 << 21  # shingles of one candidate group compared in one piece
+MOST_POSTED = 2_048  # documents of one posting list compared in one piece
+MOST_SHINGLES = 1 << 19  # shingles of one candidate group compared in one piece
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 _random = np.random.default_rng(13)
