@@ -1,6 +1,11 @@
-"""Cutting each entity's event history into stretches at marker events.
+"""Each entity's events in order: the event before each one, runs of equal values, stretches between markers.
 
-A member event (a play) belongs to the stretch closed by the first marker
+``with_previous`` and ``value_runs`` range-partition the rows on (entity, order
+key), so a heavy entity spans many partitions.  Windows stay within a partition,
+and what crosses a boundary (the last row, the runs so far) comes from a table with
+at most one row per partition.
+
+``stretch_sizes`` cuts a history at marker events.  A member event (a play) belongs to the stretch closed by the first marker
 (a ``Home`` visit) that follows it in the entity's order; members after the
 last marker form one open stretch.  Two members share a stretch exactly when
 they share that closing marker, so the stretch id is the closing marker's
@@ -29,6 +34,75 @@ from pyspark.sql import functions as F
 from starlane.session import checkpoint_root
 
 
+def _in_ranges(rows: DataFrame, entity: str, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on (entity, order), with their partition ``_p``, pinned by a checkpoint."""
+    keys = [F.col(c).asc_nulls_first() for c in (entity, *order)]
+    # Without a fixed count, adaptive execution may merge neighbouring ranges, which keeps the order.
+    ranged = rows.repartitionByRange(*keys) if partitions is None else rows.repartitionByRange(partitions, *keys)
+    checkpoint_root(rows.sparkSession)
+    return ranged.withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def _carried(rows: DataFrame, entity: str, summary: Column, carry) -> DataFrame:
+    """What earlier partitions hand on to each later partition of the same entity.
+
+    ``summary`` aggregates an entity's rows in one partition, and ``carry``
+    turns the summaries of its earlier partitions into the value handed on
+    (``_carried``), given a window over them.  An entity that continues into a
+    partition is the only one to do so there, so this table has at most one row per partition.
+    """
+    per_part = rows.groupBy(F.col(entity).alias("_ce"), F.col("_p").alias("_cp")).agg(summary.alias("_s"))
+    earlier = Window.partitionBy("_ce").orderBy("_cp")
+    return F.broadcast(per_part.withColumns({"_carried": carry(earlier), "_first": F.row_number().over(earlier)})
+                       .where("_first > 1").select("_ce", "_cp", "_carried"))
+
+
+def _with_carried(rows: DataFrame, entity: str, carried: DataFrame) -> DataFrame:
+    on = rows[entity].eqNullSafe(carried["_ce"]) & (rows["_p"] == carried["_cp"])
+    return rows.join(carried, on, "left").drop("_ce", "_cp")
+
+
+def _previous(ranged: DataFrame, entity: str, order: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
+    row = F.struct(*values)
+    key = F.struct(*order)
+    carried = _carried(ranged, entity, F.max_by(row, key), lambda earlier: F.lag("_s").over(earlier))
+    here = Window.partitionBy(entity, "_p").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    both = _with_carried(ranged.withColumn("_here", F.lag(row).over(here)), entity, carried)
+    return both.withColumn(name, F.coalesce("_here", "_carried")).drop("_here", "_carried")
+
+
+def with_previous(rows: DataFrame, entity: str, order: Sequence[str], values: Sequence[str],
+                  name: str = "previous", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: a struct of the ``values`` of the same entity's row before each row, NULL for its first.
+
+    ``order`` should tell an entity's rows apart (NULLs come first); rows equal
+    on it may come either way round.
+    """
+    return _previous(_in_ranges(rows, entity, order, partitions), entity, order, values, name).drop("_p")
+
+
+def value_runs(rows: DataFrame, entity: str, order: Sequence[str], value: str,
+               partitions: int | None = None) -> DataFrame:
+    """Longest runs of an entity's successive rows with equal ``value`` (NULL equals NULL).
+
+    Returns ``entity``, ``run`` (from 1, in order), ``value``, ``first`` (a
+    struct of the run's first ``order`` columns) and ``members``, its number of rows.
+    Rows equal on entity, order and value are counted together first.
+    """
+    by = [*order, *([value] if value not in order else [])]
+    rows = rows.groupBy(entity, *by).agg(F.count(F.lit(1)).alias("_n"))
+    found = _previous(_in_ranges(rows, entity, by, partitions), entity, by, [value], "_before")
+    starts = (F.col("_before").isNull() | ~F.col(value).eqNullSafe(F.col(f"_before.{value}"))).cast("long")
+    found = found.withColumn("_starts", starts)
+    runs = _carried(found, entity, F.sum("_starts"),
+                    lambda earlier: F.sum("_s").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    here = (Window.partitionBy(entity, "_p").orderBy(*[F.col(c).asc_nulls_first() for c in by])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = _with_carried(found.withColumn("_here", F.sum("_starts").over(here)), entity, runs)
+    run = (F.col("_here") + F.coalesce("_carried", F.lit(0))).alias("run")
+    return numbered.groupBy(entity, run, value).agg(F.min(F.struct(*order)).alias("first"), F.sum("_n").alias("members"))
+
+
 def stretch_sizes(events: DataFrame, entity: str, order: Sequence[str], is_marker: Column,
                   is_member: Column, inclusive: bool, partitions: int | None = None) -> DataFrame:
     """Members per (entity, stretch); stretches without members do not appear.

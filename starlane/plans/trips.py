@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.operators.keyed import any_per_key
 from starlane.operators.quality import check_foreign_key, check_has_rows, gate
+from starlane.operators.segments import with_previous
 from starlane.schemas import STATION, TRIP
 from starlane.session import read_table, run_dir
 from starlane.sources.readers import csv_scan
@@ -83,6 +85,22 @@ def station_orphans_of(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return out.select("column_name", F.col("key_value").alias("station_id"), F.col("n_rows").alias("n_trips"))
 
 
+def bike_relocations_of(trips: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Bikes taken from and brought to each station between rides.
+
+    A bike was moved if a trip starts elsewhere than its previous trip (by
+    start time, then trip id) ended.  Copies of a trip count once.
+    """
+    once = any_per_key(trips, ["trip_id"], ["bikeid", "start_time", "from_station_id", "to_station_id"])
+    rides = with_previous(once, "bikeid", ["start_time", "trip_id"], ["to_station_id"], partitions=partitions)
+    left = F.col("previous.to_station_id")
+    moved = rides.where(F.col("previous").isNotNull() & (left != F.col("from_station_id")))
+    ends = F.array(F.struct(left.alias("station_id"), F.lit(1).alias("taken")),
+                   F.struct(F.col("from_station_id").alias("station_id"), F.lit(0).alias("taken")))
+    return moved.select(F.inline(ends)).groupBy("station_id").agg(
+        F.count_if(F.col("taken") == 1).alias("bikes_taken"), F.count_if(F.col("taken") == 0).alias("bikes_brought"))
+
+
 # --- jobs over delimited files -------------------------------------------------------------
 
 def load_check_derive(spark: SparkSession, trips_csv: str, stations_csv: str, root: str) -> DataFrame:
@@ -164,6 +182,10 @@ def lifetime_rides(spark: SparkSession, sf_dir: str) -> DataFrame:
                          run_dir(spark, "lifetime_rides"))
 
 
+def bike_relocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return bike_relocations_of(_trips(spark, sf_dir))
+
+
 def city_station_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_table(city_station_counts_of(read_table(spark, sf_dir, "bike_stations")),
                          "city_station_counts", run_dir(spark, "city_station_counts"))
@@ -221,3 +243,12 @@ FROM bike_trips WHERE to_station_id IS NOT NULL
   AND to_station_id NOT IN (SELECT id FROM bike_stations WHERE id IS NOT NULL)
 GROUP BY 2
 """
+
+BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+p AS (SELECT from_station_id, LAG(to_station_id) OVER (PARTITION BY bikeid ORDER BY start_time, trip_id) AS left_at FROM t),
+m AS (SELECT * FROM p WHERE left_at <> from_station_id),
+e AS (SELECT left_at AS station_id, 1 AS taken FROM m UNION ALL SELECT from_station_id, 0 FROM m)
+SELECT station_id, COUNT(*) FILTER (taken = 1) AS bikes_taken, COUNT(*) FILTER (taken = 0) AS bikes_brought
+FROM e GROUP BY station_id
+"""

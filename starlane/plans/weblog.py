@@ -7,11 +7,13 @@ with ``valid = false`` and NULL fields instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.session import read_table
 from starlane.sources.readers import text_scan
+from starlane.sources.sinks import replace_table
 
 # host ident user [dd/Mon/yyyy:HH:mm:ss +hhmm] "METHOD endpoint PROTOCOL" status size
 LINE_PATTERN = (r'^(\S+) (\S+) (\S+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) '
@@ -64,6 +66,31 @@ def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     return parse_access_lines(text_scan(spark, path))
 
 
+def load_access_log(spark: SparkSession, path: str, name: str, root: str) -> DataFrame:
+    """Load log files into table ``name`` by day and report each day's traffic.
+
+    Lines that are no request, or whose date doesn't exist, go to table
+    ``<name>_quarantine`` as text.  Files are read and parsed once for both
+    tables, which a rerun replaces.  Returns ``log_date``, ``n_lines``,
+    ``n_hosts`` and ``n_bytes``; the row without a date counts the quarantined
+    lines, if there are any.
+    """
+    day = F.to_date("date_time").alias("log_date")
+    parsed = read_access_log(spark, path).select("*", day).persist(StorageLevel.DISK_ONLY)
+    try:
+        requests = replace_table(parsed.where(F.col("log_date").isNotNull()), name, root, ["log_date"])
+        others = replace_table(parsed.where(F.col("log_date").isNull()).select("line"), f"{name}_quarantine", root)
+    finally:
+        parsed.unpersist()
+    days = requests.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("host").alias("n_hosts"),
+        F.coalesce(F.sum("content_size"), F.lit(0)).alias("n_bytes"))
+    zero = F.lit(0).cast("bigint")
+    aside = others.agg(F.count(F.lit(1)).alias("n_lines")).where("n_lines > 0")
+    return days.unionByName(aside.select(F.lit(None).cast("date").alias("log_date"), "n_lines",
+                                         zero.alias("n_hosts"), zero.alias("n_bytes")))
+
+
 def _valid_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return access_log_table(spark, sf_dir).where("valid")
 
