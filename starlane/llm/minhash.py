@@ -37,6 +37,7 @@ PERCENT = 85  # least similarity of linked documents
 COORDINATES, POSTED, MATCHES = 64, 12, 36
 MOST_POSTED = 2_048  # documents of one posting list compared in one piece
 MOST_SHINGLES = 1 << 19  # shingles of one candidate group compared in one piece
+TEXT_ROWS = 1_000  # texts handed to a task at once
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 _random = np.random.default_rng(13)
@@ -209,7 +210,7 @@ def minhash_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     row of their group has one.  ``matches`` fits a similarity of 85 percent;
     take less for a lower one.
     """
-    rows = stored(prints(docs, shingle), "minhash/prints")
+    rows = stored(prints(docs, shingle), "minhash/prints", batch_rows=TEXT_ROWS)
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
     sets = stored(rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         least.alias("row"), *[F.first(c).alias(c) for c in ("size", "posted", "bytes")]), "minhash/sets")

@@ -32,6 +32,7 @@ SHINGLE, DISTANCE = 3, 3
 MOST_IN_TASK = 100_000  # fingerprints of one subtrie walked in one piece
 LEAF = 64  # node pairs with at most so many fingerprint pairs are compared directly
 FRONTIER = 1 << 18
+TEXT_ROWS = 1_000  # texts handed to a task at once
 SEED = 42
 
 
@@ -175,7 +176,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     digits) and ``component_id``, the smallest ``doc_id`` of its group.  Null,
     empty and blank texts share fingerprint 0; repeated rows are each returned.
     """
-    prints = stored(fingerprints(docs, shingle), "simhash/prints")
+    prints = stored(fingerprints(docs, shingle), "simhash/prints", batch_rows=TEXT_ROWS)
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "simhash/distinct")
     roots = stored(components(link_fingerprints(distinct.select("bits"), distance)), "simhash/roots")
     groups = distinct.join(roots, distinct["bits"] == roots["node"], "left").select(
