@@ -1,7 +1,8 @@
 """From raw documents to training tokens.
 
-Each stage takes (spark, docs, sf_dir) and returns documents for the next one;
-between stages they are stored, so a lost executor costs at most one stage's work.
+Each stage takes (spark, docs, sf_dir), stores the documents for the next one and
+returns them, so a lost executor costs at most one stage's work.  Stages decide about
+rows, not ids: rows that share a ``doc_id`` or have none are told apart.
 Run it with ``run(spark, tables_dir)``, where the folder holds ``documents`` and
 ``benchmark`` as Parquet.
 """
@@ -17,40 +18,54 @@ from starlane.llm.vocabulary import read_vocabulary
 from starlane.session import read_table
 
 LEAST_LANGUAGE_SCORE = 0.5
+TEXT_ROWS = 1_000  # documents handed to a Python task at once
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own (``_row``), stored so that it stays."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline/numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Texts named by row number, as the operators take them."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a recognised language; those without letters or with no likely language go."""
     known = language.identify(docs, language.learn(docs, read_vocabulary()))
     sure = (F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
-    return known.where(sure).select(*docs.columns)
+    return stored(known.where(sure).select(*docs.columns), "pipeline/languages", batch_rows=TEXT_ROWS)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but the newest of them."""
     kept = line_dedup.dedup_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return stored(kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns), "pipeline/lines")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id, or any if none has one."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(_texts(rows)).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min(order)["_row"].alias("_row"))
+    return stored(rows.join(stored(first, "pipeline/firsts"), "_row", "left_semi").select(*docs.columns), "pipeline/unique")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold a passage of the benchmark."""
-    found = decontamination.find_phrases(decontamination.build_index(docs), read_table(spark, sf_dir, "benchmark"))
-    leaks = stored(found.where(F.col("n_hit") > 0).select("doc_id"), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = decontamination.find_phrases(decontamination.build_index(_texts(rows)), read_table(spark, sf_dir, "benchmark"))
+    leaks = stored(found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_row")), "pipeline/leaks")
+    return stored(rows.join(leaks, "_row", "left_anti").select(*docs.columns), "pipeline/clean")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, and whether decoding them gives back its text (``lossless``)."""
     coded = pieces.encode_and_decode(docs, read_vocabulary())
     checked = coded.withColumn("lossless", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
-    return stored(checked, "encoded", batch_rows=pieces.ROWS)
+    return stored(checked, "pipeline/encoded", batch_rows=pieces.ROWS)
 
 
 STAGES = [
@@ -65,6 +80,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the encoded documents."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline/{name.replace(' ', '_')}")
+    for _, stage in STAGES:
+        docs = stage(spark, docs, sf_dir)
     return docs
