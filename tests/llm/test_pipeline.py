@@ -23,18 +23,22 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-def _left(spark, stage, rows, tables):
+def _left(spark, stage, rows, tables, path=None):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA).repartition(3)
+    if path:
+        docs.write.parquet(path)
+        docs = spark.read.parquet(path)
     out = stage(spark, docs, tables)
     assert out.columns == docs.columns
     return sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
 
 
-def test_one_row_of_each_group_stays(spark, tables):
+@pytest.mark.parametrize("files", [False, True])
+def test_one_row_of_each_group_stays(spark, tables, tmp_path, files):
     same, other = _words(1), _words(2)
     # Made-up rows: copies with one id, with none and with the id of another text.
     rows = [(4, same), (4, same), (None, same), (7, same), (4, other), (None, _words(3)), (None, _words(3))]
-    got = _left(spark, corpus_pipeline.drop_near_duplicates, rows, tables)
+    got = _left(spark, corpus_pipeline.drop_near_duplicates, rows, tables, str(tmp_path / "docs") if files else None)
     assert got == sorted([(4, same), (4, other), (None, _words(3))], key=str)
 
 
