@@ -64,8 +64,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = _numbered(docs)
     groups = simhash.near_duplicates(_texts(rows)).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(stored(first, "pipeline/firsts"), "_row", "left_semi").select(*docs.columns)
+    members = rows.select("_row", "doc_id").join(groups, "_row")
+    first = members.groupBy("_group").agg(F.min(order)["_row"].alias("_first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(members.join(first, "_group").where("_row != _first").select("_row"), "pipeline/copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
