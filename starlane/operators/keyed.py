@@ -57,14 +57,13 @@ def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """Upsert where ``update`` columns take the batch's last value and ``keep`` columns
     keep the target's value (or, for a new key, the batch's first value).
 
-    Target and batch are each reduced to one row per key before a full outer
+    The batch is aggregated once, to one row per key, before a full outer
     join on the key, so only key-sized data is shuffled for the join.
     """
-    first = first_per_key(batch, keys, order, keep).select(
-        *keys, *[F.col(c).alias(f"_first_{c}") for c in keep])
-    last = last_per_key(batch, keys, order, update).select(
-        *keys, *[F.col(c).alias(f"_last_{c}") for c in update])
-    b = first.join(last, list(keys)).withColumn("_in_batch", F.lit(True))
+    at = F.struct(*_cols(order))
+    b = batch.groupBy(*keys).agg(F.min_by(F.struct(*keep), at).alias("_first"), F.max_by(F.struct(*update), at).alias("_last"))
+    b = b.select(*keys, *[F.col("_first")[c].alias(f"_first_{c}") for c in keep],
+                 *[F.col("_last")[c].alias(f"_last_{c}") for c in update]).withColumn("_in_batch", F.lit(True))
     t = target.select(*keys, *keep, *update).withColumn("_in_target", F.lit(True))
     merged = t.join(b, list(keys), "full_outer")
     in_t = F.col("_in_target").isNotNull()

@@ -91,16 +91,36 @@ def value_runs(rows: DataFrame, entity: str, order: Sequence[str], value: str,
     """
     by = [*order, *([value] if value not in order else [])]
     rows = rows.groupBy(entity, *by).agg(F.count(F.lit(1)).alias("_n"))
-    found = _previous(_in_ranges(rows, entity, by, partitions), entity, by, [value], "_before")
-    starts = (F.col("_before").isNull() | ~F.col(value).eqNullSafe(F.col(f"_before.{value}"))).cast("long")
-    found = found.withColumn("_starts", starts)
-    runs = _carried(found, entity, F.sum("_starts"),
-                    lambda earlier: F.sum("_s").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-    here = (Window.partitionBy(entity, "_p").orderBy(*[F.col(c).asc_nulls_first() for c in by])
+    starts = F.col("_before").isNull() | ~F.col(value).eqNullSafe(F.col(f"_before.{value}"))
+    numbered = numbered_runs(rows, entity, by, [value], starts, partitions)
+    return numbered.groupBy(entity, "run", value).agg(F.min(F.struct(*order)).alias("first"), F.sum("_n").alias("members"))
+
+
+def numbered_runs(rows: DataFrame, entity: str, order: Sequence[str], values: Sequence[str], starts: Column,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``run``, the number (from 1) of the run that each row belongs to among its entity's.
+
+    ``starts`` tells where a run starts.  It can compare a row with
+    ``_before``, a struct of the ``values`` of the entity's row before it, NULL for its first.
+    """
+    found = _previous(_in_ranges(rows, entity, order, partitions), entity, order, values, "_before")
+    return _running_total(found.withColumn("_starts", starts.cast("long")), entity, order, "_starts", "run").drop(
+        "_before", "_starts", "_p")
+
+
+def _running_total(ranged: DataFrame, entity: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    earlier_parts = _carried(ranged, entity, F.sum(value),
+                             lambda earlier: F.sum("_s").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    here = (Window.partitionBy(entity, "_p").orderBy(*[F.col(c).asc_nulls_first() for c in order])
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = _with_carried(found.withColumn("_here", F.sum("_starts").over(here)), entity, runs)
-    run = (F.col("_here") + F.coalesce("_carried", F.lit(0))).alias("run")
-    return numbered.groupBy(entity, run, value).agg(F.min(F.struct(*order)).alias("first"), F.sum("_n").alias("members"))
+    both = _with_carried(ranged.withColumn("_here", F.sum(value).over(here)), entity, earlier_parts)
+    return both.withColumn(name, F.col("_here") + F.coalesce("_carried", F.lit(0))).drop("_here", "_carried")
+
+
+def running_total(rows: DataFrame, entity: str, order: Sequence[str], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over an entity's rows up to and with each row, in ``order``."""
+    return _running_total(_in_ranges(rows, entity, order, partitions), entity, order, value, name).drop("_p")
 
 
 def stretch_sizes(events: DataFrame, entity: str, order: Sequence[str], is_marker: Column,

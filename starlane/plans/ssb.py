@@ -33,10 +33,13 @@ def _not_null(df: DataFrame, cols) -> DataFrame:
 
 
 def line_orders(lineitem: DataFrame, orders: DataFrame, line_cols, order_cols,
-                line_filter=None, order_filter=None) -> DataFrame:
+                line_filter=None, order_filter=None, line_dims=(), order_dims=()) -> DataFrame:
     """Order lines joined to their orders, keeping only the columns used.
 
     Rows with NULL in a used column drop; filters are applied before the join.
+    ``line_dims`` and ``order_dims`` hold (dimension, its key, the fact's key):
+    each side is cut down to rows with a match and gets the dimension's other
+    columns before the two large tables meet.
     """
     lc = ["l_orderkey", *line_cols]
     oc = ["o_orderkey", *order_cols]
@@ -46,6 +49,10 @@ def line_orders(lineitem: DataFrame, orders: DataFrame, line_cols, order_cols,
         li = li.where(line_filter)
     if order_filter is not None:
         od = od.where(order_filter)
+    for dim, key, column in line_dims:
+        li = li.join(dim, li[column] == dim[key]).drop(key)
+    for dim, key, column in order_dims:
+        od = od.join(dim, od[column] == dim[key]).drop(key)
     return li.join(od, li["l_orderkey"] == od["o_orderkey"]).drop("o_orderkey")
 
 
@@ -71,15 +78,13 @@ def discount_revenue(lineitem: DataFrame, orders: DataFrame, year: int = 1997,
 
 def brand_revenue(lineitem, orders, part, supplier, nation, region,
                   category: str = "PROMO", region_name: str = "AMERICA") -> DataFrame:
-    lines = line_orders(lineitem, orders, ["l_partkey", "l_suppkey", "l_extendedprice", "l_discount"],
-                        ["o_orderdate"])
     parts = part.where(F.col("p_type") == category).select("p_partkey", "p_brand")
     regions = region_of(F.broadcast(nation), F.broadcast(region), "s_nationkey", "_region")
     sups = (supplier.select("s_suppkey", "s_nationkey")
             .join(F.broadcast(regions.where(F.col("_region") == region_name)), "s_nationkey")
             .select("s_suppkey"))
-    joined = (lines.join(parts, lines["l_partkey"] == parts["p_partkey"])
-              .join(sups, lines["l_suppkey"] == sups["s_suppkey"]))
+    joined = line_orders(lineitem, orders, ["l_partkey", "l_suppkey", "l_extendedprice", "l_discount"], ["o_orderdate"],
+                         line_dims=[(parts, "p_partkey", "l_partkey"), (sups, "s_suppkey", "l_suppkey")])
     rev = F.col("l_extendedprice") * (1 - F.col("l_discount"))
     out = (joined.groupBy(F.year("o_orderdate").alias("year"), F.col("p_brand").alias("brand"))
            .agg(F.sum(rev).alias("revenue")))
@@ -91,9 +96,6 @@ def city_drilldown(lineitem, orders, customer, supplier, nation, region,
     """Revenue between customer and supplier 'cities' (region names) in one month, by year."""
     start = f"{year}-{month:02d}-01"
     end = f"{year + (month == 12)}-{1 if month == 12 else month + 1:02d}-01"
-    lines = line_orders(lineitem, orders, ["l_suppkey", "l_extendedprice", "l_discount"],
-                        ["o_custkey", "o_orderdate"],
-                        order_filter=(F.col("o_orderdate") >= _ntz(start)) & (F.col("o_orderdate") < _ntz(end)))
     regions = F.broadcast(region_of(nation, region, "_nk", "_city").where(F.col("_city").isin(*cities)))
     custs = (customer.select("c_custkey", "c_nationkey")
              .join(regions, F.col("c_nationkey") == F.col("_nk"))
@@ -101,8 +103,10 @@ def city_drilldown(lineitem, orders, customer, supplier, nation, region,
     sups = (supplier.select("s_suppkey", "s_nationkey")
             .join(regions, F.col("s_nationkey") == F.col("_nk"))
             .select("s_suppkey", F.col("_city").alias("s_city")))
-    joined = (lines.join(custs, lines["o_custkey"] == custs["c_custkey"])
-              .join(sups, lines["l_suppkey"] == sups["s_suppkey"]))
+    joined = line_orders(
+        lineitem, orders, ["l_suppkey", "l_extendedprice", "l_discount"], ["o_custkey", "o_orderdate"],
+        order_filter=(F.col("o_orderdate") >= _ntz(start)) & (F.col("o_orderdate") < _ntz(end)),
+        line_dims=[(sups, "s_suppkey", "l_suppkey")], order_dims=[(custs, "c_custkey", "o_custkey")])
     rev = F.col("l_extendedprice") * (1 - F.col("l_discount"))
     out = (joined.groupBy("c_city", "s_city", F.year("o_orderdate").alias("year"))
            .agg(F.sum(rev).alias("revenue")))

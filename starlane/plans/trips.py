@@ -7,18 +7,19 @@ trips a hub station has.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.operators.keyed import any_per_key
 from starlane.operators.quality import check_foreign_key, check_has_rows, gate
-from starlane.operators.segments import with_previous
+from starlane.operators.segments import running_total, with_previous
 from starlane.schemas import STATION, TRIP
 from starlane.session import read_table, run_dir
 from starlane.sources.readers import csv_scan
-from starlane.sources.sinks import replace_partitions, replace_table, reset_tables
+from starlane.sources.sinks import reload_table, replace_partitions, replace_table, reset_tables
 
 TRAFFIC_COLUMNS = ["station_id", "station_name", "num_departures", "num_arrivals"]
 
@@ -72,9 +73,9 @@ def city_station_counts_of(stations: DataFrame) -> DataFrame:
     return stations.groupBy("city").agg(F.count("city").alias("station_count"))
 
 
-def group_facts(df: DataFrame, fact: str, by: str) -> DataFrame:
-    """Per group: ``max_<fact>``, ``min_<fact>`` and ``average_<fact>`` (as double)."""
-    return df.groupBy(by).agg(F.max(fact).alias(f"max_{fact}"), F.min(fact).alias(f"min_{fact}"),
+def group_facts(df: DataFrame, fact: str, by: str, *others: Column) -> DataFrame:
+    """Per group: ``max_<fact>``, ``min_<fact>`` and ``average_<fact>`` (as double), and ``others``."""
+    return df.groupBy(by).agg(*others, F.max(fact).alias(f"max_{fact}"), F.min(fact).alias(f"min_{fact}"),
                               F.avg(fact).cast("double").alias(f"average_{fact}"))
 
 
@@ -101,6 +102,28 @@ def bike_relocations_of(trips: DataFrame, partitions: int | None = None) -> Data
         F.count_if(F.col("taken") == 1).alias("bikes_taken"), F.count_if(F.col("taken") == 0).alias("bikes_brought"))
 
 
+def fleet_daily_peak_of(trips: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Trips under way on each date, and the first instant at which most of them were so at once.
+
+    Departures and arrivals are summed per instant; their running total over
+    all time, computed in ranges of time, is the number of trips under way.
+    Every date also has its midnight, for trips that carry over.
+    """
+    once = any_per_key(trips, ["trip_id"], ["start_time", "end_time"]).where(F.col("end_time") > F.col("start_time"))
+    last_day = F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
+    dates = once.select(F.explode(F.sequence(F.to_date("start_time"), last_day)).alias("trip_date"))
+    touched = dates.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
+
+    ends = F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change")))
+    midnights = touched.select(F.col("trip_date").cast("timestamp_ntz").alias("at"), F.lit(0).alias("change"))
+    changes = once.select(F.inline(ends)).unionByName(midnights).groupBy("at").agg(F.sum("change").alias("change"))
+    level = running_total(changes.withColumn("fleet", F.lit(0)), "fleet", ["at"], "change", "n", partitions)
+    peaks = level.groupBy(F.to_date("at").alias("trip_date")).agg(
+        F.max("n").alias("max_at_once"), F.min_by("at", F.struct(-F.col("n"), "at")).alias("peak_time"))
+    return touched.join(peaks, "trip_date").select("trip_date", "trips", "max_at_once", "peak_time")
+
+
 # --- jobs over delimited files -------------------------------------------------------------
 
 def load_check_derive(spark: SparkSession, trips_csv: str, stations_csv: str, root: str) -> DataFrame:
@@ -147,6 +170,23 @@ def monthly_backfill(spark: SparkSession, template: str, name: str, root: str,
     return replace_partitions(rows, name, root, ["year", "month"], month_range(first, last))
 
 
+def add_monthly_facts(spark: SparkSession, template: str, year: int, month: int, root: str,
+                      header_lines: int = 1, facts_table: str = "trip_facts") -> DataFrame:
+    """Reload table ``trips`` with one month's file and add its ride facts per bike to ``facts_table``.
+
+    ``template`` is the file's path with ``{year}`` and ``{month}``.  The table
+    is emptied first; a malformed row or a file without trips fails the run
+    before the facts change.  Running a month again replaces its facts.  Returns all facts.
+    """
+    trips = reload_table(spark, template, {"year": year, "month": month}, "trips", root, TRIP, skip_rows=header_lines)
+    gate(check_has_rows({"trips": trips}), label=f"trips of {year}-{month:02}")
+    facts = group_facts(trips, "tripduration", "bikeid", F.count(F.lit(1)).alias("rides"))
+    first = dt.date(year, month, 1)
+    columns = ["month", "bikeid", "rides", "max_tripduration", "min_tripduration", "average_tripduration"]
+    rows = facts.withColumn("month", F.lit(first)).select(*columns)
+    return replace_partitions(rows, facts_table, root, ["month"], [{"month": first}])
+
+
 # --- registered queries over the input tables ---------------------------------------------------
 
 def _trips(spark, sf_dir):
@@ -182,6 +222,10 @@ def lifetime_rides(spark: SparkSession, sf_dir: str) -> DataFrame:
                          run_dir(spark, "lifetime_rides"))
 
 
+def fleet_daily_peak(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return fleet_daily_peak_of(_trips(spark, sf_dir))
+
+
 def bike_relocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bike_relocations_of(_trips(spark, sf_dir))
 
@@ -252,3 +296,16 @@ e AS (SELECT left_at AS station_id, 1 AS taken FROM m UNION ALL SELECT from_stat
 SELECT station_id, COUNT(*) FILTER (taken = 1) AS bikes_taken, COUNT(*) FILTER (taken = 0) AS bikes_brought
 FROM e GROUP BY station_id
 """
+
+FLEET_DAILY_PEAK_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips WHERE end_time > start_time),
+d AS (SELECT UNNEST(generate_series(start_time::DATE, (end_time - INTERVAL 1 MICROSECOND)::DATE, INTERVAL 1 DAY))::DATE
+        AS trip_date FROM t),
+n AS (SELECT trip_date, COUNT(*) AS trips FROM d GROUP BY 1),
+c AS (SELECT start_time AS instant, 1 AS change FROM t UNION ALL SELECT end_time, -1 FROM t
+      UNION ALL SELECT trip_date::TIMESTAMP, 0 FROM n),
+l AS (SELECT instant, SUM(SUM(change)) OVER (ORDER BY instant)::BIGINT AS n FROM c GROUP BY instant),
+p AS (SELECT instant::DATE AS trip_date, MAX(n) AS max_at_once FROM l GROUP BY 1)
+SELECT trip_date, trips, max_at_once, (SELECT MIN(instant) FROM l WHERE instant::DATE = p.trip_date AND l.n = p.max_at_once) AS peak_time
+FROM n JOIN p USING (trip_date)
+"""

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.operators.segments import numbered_runs
 from starlane.session import read_table
 from starlane.sources.readers import text_scan
 from starlane.sources.sinks import replace_table
@@ -101,6 +102,29 @@ def top_by_count(requests: DataFrame, column: str, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("requests"), F.asc(column)).limit(k)
 
 
+def web_visits_of(requests: DataFrame, idle: str = "30 minutes", partitions: int | None = None) -> DataFrame:
+    """Visits of each host: longest runs of requests, each at most ``idle`` after the one before.
+
+    Requests of a host at one instant for one endpoint are counted together
+    first, and a busy host's requests are split over tasks by time.
+    """
+    dated = requests.where(F.col("valid") & F.col("date_time").isNotNull())
+    at = ["date_time", "endpoint"]
+    rows = dated.groupBy("host", *at).agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("bytes"))
+    starts = F.col("_before").isNull() | (F.col("date_time") > F.col("_before.date_time") + F.expr(f"INTERVAL {idle}"))
+    visits = numbered_runs(rows, "host", at, ["date_time"], starts, partitions)
+    found = visits.groupBy("host", "run").agg(
+        F.min(F.struct(*at)).alias("first"), F.max(F.struct(*at)).alias("last"),
+        F.sum("n").alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("n_bytes"))
+    return found.select("host", F.col("first.date_time").alias("visit_start"), F.col("last.date_time").alias("visit_end"),
+                        "requests", "n_bytes", F.col("first.endpoint").alias("entry_endpoint"),
+                        F.col("last.endpoint").alias("exit_endpoint"))
+
+
+def web_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return web_visits_of(access_log_table(spark, sf_dir))
+
+
 def access_log_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_access_lines(read_table(spark, sf_dir, "access_lines"))
 
@@ -155,3 +179,15 @@ TOP_ENDPOINTS_SQL = (f"WITH {_PARSED_SQL} SELECT endpoint, COUNT(*) AS requests
                      "GROUP BY endpoint ORDER BY requests DESC, endpoint LIMIT 10")
 LARGEST_RESPONSES_SQL = (f"WITH {_PARSED_SQL} SELECT endpoint, content_size FROM req WHERE valid "
                          "ORDER BY content_size DESC NULLS LAST, endpoint LIMIT 10")
+WEB_VISITS_SQL = f"""
+WITH {_PARSED_SQL},
+r AS (SELECT host, date_time, endpoint, content_size, LAG(date_time) OVER w AS before FROM req
+      WHERE valid AND date_time IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY date_time)),
+v AS (SELECT *, SUM(CASE WHEN before IS NULL OR date_time > before + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY host ORDER BY date_time, before NULLS FIRST ROWS UNBOUNDED PRECEDING) AS visit FROM r),
+e AS (SELECT host, visit, MIN(date_time) AS visit_start, MAX(date_time) AS visit_end, COUNT(*) AS requests,
+             COALESCE(SUM(content_size), 0)::BIGINT AS n_bytes FROM v GROUP BY 1, 2)
+SELECT host, visit_start, visit_end, requests, n_bytes,
+       (SELECT MIN(endpoint) FROM v WHERE v.host = e.host AND v.date_time = e.visit_start) AS entry_endpoint,
+       (SELECT MAX(endpoint) FROM v WHERE v.host = e.host AND v.date_time = e.visit_end) AS exit_endpoint FROM e
+"""

@@ -86,18 +86,23 @@ def csv_skip_lines(spark: SparkSession, path: str, schema: T.StructType, skip_ro
                    sep: str = ",") -> DataFrame:
     """Delimited files whose first ``skip_rows`` lines are headers, parsed with ``schema``.
 
-    One header line is the reader's own option.  For more, each file is read
-    whole, its lines numbered and the leading ones dropped before parsing, so
-    one file must fit in one task; a malformed row fails the read.
+    One header line is the reader's own option.  For more, lines are dropped by
+    their place in the file: they are the first of the split that starts it.
+    So a large file is still read by several tasks, and the table of where each
+    file starts has one row per file, like the driver's own file listing.
+    A malformed row fails the read.
     """
     if skip_rows <= 1:
         return csv_scan(spark, path, schema, sep=sep, header=skip_rows == 1, failfast=True)
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    lines = files.select(F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("n", "line"))
-    body = lines.where((F.col("n") >= skip_rows) & (F.col("line") != ""))
-    parsed = body.select(F.from_csv("line", schema.simpleString()[len("struct<"):-1].replace(":", " "),
-                                    {"sep": sep, "escape": '"', "mode": "FAILFAST"}).alias("r"))
-    return parsed.select("r.*")
+    lines = text_scan(spark, path).select("value", F.col("_metadata.file_path").alias("_file"),
+                                          F.col("_metadata.file_block_start").alias("_at"))
+    lines = lines.withColumn("_n", F.monotonically_increasing_id())
+    starts = lines.where("_at = 0").groupBy("_file").agg(F.min("_n").alias("_first"))
+    body = lines.join(F.broadcast(starts), "_file").where(
+        ((F.col("_at") > 0) | (F.col("_n") - F.col("_first") >= skip_rows)) & (F.col("value") != ""))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = {"sep": sep, "escape": '"', "mode": "FAILFAST", "nullValue": "\u0000"}
+    return body.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
 
 
 def json_paths_scan(spark: SparkSession, path: str, columns: list[tuple[str, str, str]]) -> DataFrame:

@@ -261,6 +261,10 @@ def csv_bulk_load(spark: SparkSession, prefix: str, path: str, schema: T.StructT
 
 def reload_table(spark: SparkSession, path_template: str, params: dict, name: str, root: str,
                  schema: T.StructType, sep: str = ",", skip_rows: int = 1) -> DataFrame:
-    """Replace all rows of table ``name`` with the CSV at the templated path."""
+    """Empty table ``name``, then fill it with the delimited file at the templated path.
+
+    A malformed row fails the load and leaves the table empty.
+    """
+    reset_tables(spark, {name: schema}, root)
     rows = csv_skip_lines(spark, path_template.format(**params), schema, skip_rows, sep=sep)
     return replace_table(rows, name, root)

@@ -111,3 +111,21 @@ def test_a_hot_bucket_is_written_by_several_tasks_and_joined_without_exchange(sp
         assert joined.count() == 180_000 + 5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_header_lines_are_dropped_in_a_file_read_by_several_tasks(spark, tmp_path):
+    from starlane.sources.readers import csv_skip_lines
+
+    # Made-up files, each with three header lines; the first is read in many splits.
+    for name, n in (("a", 30_000), ("b", 3), ("c", 0)):
+        lines = ["about this file", "x,text", "-,-", *(f'{i},"t, {i}"' for i in range(n))]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "64k")
+    try:
+        rows = csv_skip_lines(spark, str(tmp_path), spark.createDataFrame([], "x int, text string").schema, 3)
+        assert rows.rdd.getNumPartitions() > 4
+        got = sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.unset(size)
+    assert got == sorted((i, f"t, {i}") for n in (30_000, 3) for i in range(n))

@@ -1,4 +1,4 @@
-"""Listener and bike histories against DuckDB SQL, and with one user or session split over many tasks."""
+"""Listener, bike and visitor histories against DuckDB SQL, and with one user or session split over many tasks."""
 
 import random
 
@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlane.operators.baskets import items_together
-from starlane.operators.segments import value_runs, with_previous
-from starlane.plans import listeners, trips
+from starlane.operators.segments import running_total, value_runs, with_previous
+from starlane.plans import listeners, trips, weblog
 from tests.conftest import duck, odd_dir, sf
 from tests.oracle import assert_same
 
@@ -16,6 +16,8 @@ CASES = [
     (listeners.subscription_history, listeners.SUBSCRIPTION_HISTORY_SQL),
     (listeners.listener_retention, listeners.LISTENER_RETENTION_SQL),
     (trips.bike_relocations, trips.BIKE_RELOCATIONS_SQL),
+    (trips.fleet_daily_peak, trips.FLEET_DAILY_PEAK_SQL),
+    (weblog.web_visits, weblog.WEB_VISITS_SQL),
 ]
 
 
@@ -52,6 +54,16 @@ def test_histories_are_the_same_however_many_tasks_share_them(spark, partitions)
         assert (tuple(r.previous) if r.previous else None) == before.get((r.e, r.at))
 
 
+def test_running_totals_are_the_same_however_many_tasks_share_them(spark):
+    rows = [(0, i, i % 7 - 3) for i in range(500)]
+    totals, n = {}, 0
+    for _, at, change in rows:
+        totals[at] = n = n + change
+    df = spark.createDataFrame(rows, "e int, at int, change int").repartition(5)
+    for partitions in (1, 9):
+        assert {r.at: r.n for r in running_total(df, "e", ["at"], "change", "n", partitions).collect()} == totals
+
+
 def test_a_dominant_history_spans_tasks(spark):
     rows = spark.range(40_000).selectExpr("if(id % 20 = 0, id, 7) AS e", "id AS at", "id % 3 AS v")
     from starlane.operators.segments import _in_ranges

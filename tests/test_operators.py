@@ -213,3 +213,41 @@ def test_a_torn_catalog_line_fails_the_load(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"song_id": "s1", "title": "Tune"}\n{"song_id": "s2", "ti')
     with pytest.raises(Exception, match="(?i)malformed"):
         stage_songs_load(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_untyped_readers_literal_rows_and_set_difference(spark, tmp_path):
+    from starlane.functions.text import scalar_udf
+
+    schema = spark.createDataFrame([], "id int, tags array<string>").schema
+    for _ in range(2):
+        sinks.values_insert(spark, [(1, ["a", "b"]), (2, None)], schema, str(tmp_path / "t"))
+    stored = readers.parquet_scan(spark, str(tmp_path / "t"), ["id"])
+    assert stored.columns == ["id"] and sorted(r.id for r in stored.collect()) == [1, 1, 2, 2]
+    assert [r.id for r in relational.except_distinct(stored, spark.createDataFrame([(2,)], "id int")).collect()] == [1]
+    (tmp_path / "u.csv").write_text('n,text\n7,"say ""hi"""\n')
+    plain = readers.csv_scan_untyped(spark, str(tmp_path / "u.csv"))
+    assert [tuple(r) for r in plain.collect()] == [("7", 'say "hi"')]
+    assert dict(readers.csv_scan_untyped(spark, str(tmp_path / "u.csv"), infer=True).dtypes)["n"] == "int"
+    twice = scalar_udf(lambda x: x * 2, "int")
+    assert [r[0] for r in stored.where("id = 2").distinct().select(twice("id")).collect()] == [4]
+
+
+def test_a_malformed_or_missing_month_leaves_the_facts(spark, tmp_path):
+    from starlane.operators.quality import DataQualityError
+    from starlane.plans.trips import add_monthly_facts
+
+    # Made-up trips; May has a torn row, June none.
+    row = "{},2023-04-01 00:00:00,2023-04-01 00:10:00,{},600.00,1,a,2,b,,,"
+    header = "id,start,end,bike,duration,from,name,to,name,type,gender,born"
+    (tmp_path / "2023-4.csv").write_text("\n".join([header, row.format(1, 7), row.format(1, 7), row.format(2, 8)]))
+    (tmp_path / "2023-5.csv").write_text("\n".join([header, row.format(3, 7), "4,soon"]))
+    (tmp_path / "2023-6.csv").write_text(header)
+    run = lambda month: add_monthly_facts(spark, str(tmp_path) + "/{year}-{month}.csv", 2023, month, str(tmp_path / "out"),
+                                          facts_table="guarded_facts")
+    for _ in range(2):
+        assert sorted((r.bikeid, r.rides) for r in run(4).collect()) == [(7, 2), (8, 1)]
+    with pytest.raises(Exception, match="(?i)malformed"):
+        run(5)
+    with pytest.raises(DataQualityError, match="2023-06"):
+        run(6)
+    assert spark.table("guarded_facts").count() == 2

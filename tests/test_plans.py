@@ -69,3 +69,10 @@ def test_history_windows_are_not_one_task(spark, fn):
     assert specs and all(specs)
     assert any("_e#" in p and "_p#" in p for p in specs)
 
+
+@pytest.mark.parametrize("query", [ssb.ssb_brand_revenue, ssb.ssb_city_drilldown])
+def test_dimensions_cut_down_the_facts_before_the_large_join(spark, query):
+    joins = re.findall(r"Join\s+Inner, (.*)", query(spark, sf("sf0.01"))._jdf.queryExecution().optimizedPlan().toString())
+    large = next(i for i, j in enumerate(joins) if "l_orderkey" in j and "o_orderkey" in j)
+    # A plan is printed from its last join down: nothing but the large join comes last.
+    assert large == 0 and any("l_suppkey" in j for j in joins[1:])
