@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from starlane.llm import decontamination, licences, line_dedup, pseudonyms, simhash
+from starlane.llm import components, decontamination, licences, line_dedup, pseudonyms, simhash
 
 BLANKS = " \t\n\x0b\x0c\r"
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -226,7 +226,7 @@ def test_large_subtries_are_split_without_losing_links(spark):
     links = simhash.link_fingerprints(spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long"),
                                       most=400).toPandas()
     place, root = {int(b): i for i, b in enumerate(bits.view(np.int64))}, np.arange(len(bits))
-    simhash._merge(root, *(np.array([place[x] for x in links[c]], dtype=np.int64) for c in "ab"))
+    components.merge(root, *(np.array([place[x] for x in links[c]], dtype=np.int64) for c in "ab"))
     expected = np.arange(len(bits))
     simhash._merge(expected, *np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 3))
     assert np.array_equal(root, expected)
