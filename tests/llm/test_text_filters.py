@@ -228,7 +228,7 @@ def test_large_subtries_are_split_without_losing_links(spark):
     place, root = {int(b): i for i, b in enumerate(bits.view(np.int64))}, np.arange(len(bits))
     components.merge(root, *(np.array([place[x] for x in links[c]], dtype=np.int64) for c in "ab"))
     expected = np.arange(len(bits))
-    simhash._merge(expected, *np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 3))
+    components.merge(expected, *np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 3))
     assert np.array_equal(root, expected)
 
 
