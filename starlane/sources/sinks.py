@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +168,8 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
     its folder in that version, or removed from the table when ``df`` has no
     rows for it.  A row of any other partition is an error, raised before the
     table changes.  Other partitions are untouched, so rerunning a partition or
-    an overlapping range never duplicates rows.  Returns the whole table.
+    an overlapping range never duplicates rows.  Returns the whole table as it
+    is now; later replacements don't change it.
     """
     spark = df.sparkSession
     location = new_version(root, name)
@@ -189,7 +192,18 @@ def replace_partitions(df: DataFrame, name: str, root: str, partition_by: Sequen
         else:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.refreshTable(name)
-    return spark.table(name).select(*df.columns)
+    return _as_it_is(spark.table(name), df.schema, partition_by[0])
+
+
+def _as_it_is(table: DataFrame, schema: T.StructType, first_partition: str) -> DataFrame:
+    """The current partitions of a table, read from their folders instead of through the catalog."""
+    spark, versions = table.sparkSession, {}
+    for folder in sorted({unquote(file).rsplit("/", 1)[0] for file in table.inputFiles()}):
+        versions.setdefault(folder.split(f"/{first_partition}=")[0], []).append(folder)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.schema(schema).option("basePath", version).parquet(*folders) for version, folders in versions.items()]
+    return reduce(DataFrame.unionByName, parts).select(*schema.fieldNames())
 
 
 def ensure_partitioned(spark: SparkSession, name: str, root: str, schema: T.StructType,

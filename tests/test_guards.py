@@ -52,6 +52,16 @@ def test_an_earlier_result_stays_after_a_replacement(spark, scratch_dir):
     assert first.count() == 3 and spark.table("pinned").count() == 9
 
 
+def test_an_earlier_result_stays_after_partitions_are_replaced(spark, scratch_dir):
+    load = lambda n, *months: replace_partitions(
+        spark.range(n).selectExpr("id", f"id % {len(months)} + {months[0]} AS month"), "pinned_months", scratch_dir,
+        ["month"], [{"month": m} for m in months])
+    first = load(4, 1, 2)
+    second = load(9, 2)
+    assert (first.count(), second.count(), load(0, 1).count()) == (4, 11, 9)
+    assert first.where("month = 2").count() == 2 and second.columns == ["id", "month"]
+
+
 def test_bucketed_tables_have_a_file_per_bucket(spark, scratch_dir):
     table = clustered_sink(spark.range(1000).repartition(12), "twelve_tasks", scratch_dir, 5, ["id"])
     assert len(table.inputFiles()) == 5
