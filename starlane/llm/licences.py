@@ -18,15 +18,35 @@ from pyspark.sql import functions as F
 
 from starlane.session import read_table
 
+#: A licence tag up to one of the names in its expression, such as "MIT OR Apache-2.0"; and the end of a name.
+TAG, END = r"spdx-license-identifier (?:[a-z0-9.-]+ (?:or|and|with) )*", r"(?![a-z0-9-])"
+
 #: Identifier, and the phrase (a regular expression over a normalised sentence) that it stands for.
 SENTENCES = [
-    ("spdx-mit", r"spdx-license-identifier mit(?![a-z0-9-])"),
-    ("spdx-apache-2", r"spdx-license-identifier apache-2\.0(?![a-z0-9-])"),
-    ("spdx-gpl-3", r"spdx-license-identifier gpl-3\.0"),
-    ("spdx-gpl-2", r"spdx-license-identifier gpl-2\.0"),
-    ("spdx-bsd-3", r"spdx-license-identifier bsd-3-clause(?![a-z0-9-])"),
-    ("spdx-bsd-2", r"spdx-license-identifier bsd-2-clause(?![a-z0-9-])"),
-    ("spdx-mpl-2", r"spdx-license-identifier mpl-2\.0(?![a-z0-9-])"),
+    ("spdx-mit", TAG + "mit" + END),
+    ("spdx-apache-2", TAG + r"apache-2\.0" + END),
+    ("spdx-gpl-3", TAG + r"gpl-3\.0(-only)?" + END),
+    ("spdx-gpl-3-later", TAG + r"gpl-3\.0-or-later" + END),
+    ("spdx-gpl-2", TAG + r"gpl-2\.0(-only)?" + END),
+    ("spdx-gpl-2-later", TAG + r"gpl-2\.0-or-later" + END),
+    ("spdx-lgpl-3", TAG + r"lgpl-3\.0(-only)?" + END),
+    ("spdx-lgpl-3-later", TAG + r"lgpl-3\.0-or-later" + END),
+    ("spdx-lgpl-2-1", TAG + r"lgpl-2\.1(-only)?" + END),
+    ("spdx-lgpl-2-1-later", TAG + r"lgpl-2\.1-or-later" + END),
+    ("spdx-agpl-3", TAG + r"agpl-3\.0(-only)?" + END),
+    ("spdx-agpl-3-later", TAG + r"agpl-3\.0-or-later" + END),
+    ("spdx-bsd-3", TAG + "bsd-3-clause" + END),
+    ("spdx-bsd-2", TAG + "bsd-2-clause" + END),
+    ("spdx-mpl-2", TAG + r"mpl-2\.0" + END),
+    ("spdx-epl-2", TAG + r"epl-2\.0" + END),
+    ("spdx-isc", TAG + "isc" + END),
+    ("spdx-zlib", TAG + "zlib" + END),
+    ("spdx-unlicense", TAG + "unlicense" + END),
+    ("spdx-cc0", TAG + r"cc0-1\.0" + END),
+    ("mit-title", r"^(the )?mit license( mit)?$"),
+    ("apache-2-title", r"^apache license version 2\.0, january 2004"),
+    ("gpl-3-title", r"^gnu general public license version 3, 29 june 2007"),
+    ("gpl-2-title", r"^gnu general public license version 2, june 1991"),
     ("cc-by-nc-4", r"licensed under (a |the )?(cc by-nc 4\.0|creative commons attribution-noncommercial 4\.0)"),
     ("cc-by-sa-4", r"licensed under (a |the )?(cc by-sa 4\.0|creative commons attribution-sharealike 4\.0)"),
     ("cc-by-nd-4", r"licensed under (a |the )?(cc by-nd 4\.0|creative commons attribution-noderivatives 4\.0)"),
@@ -63,6 +83,11 @@ SENTENCES = [
 
 #: Sequences of identifiers, in order of precedence: longer and more specific texts first.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advert", "bsd-endorse", "as-is-bsd", "no-liability"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is-bsd", "no-liability"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "as-is-bsd", "no-liability"]),
+    ("MIT", ["mit-grant", "mit-notice", "as-is-mit", "no-liability"]),
+    ("ISC", ["isc-grant", "as-is-isc", "no-liability"]),
     ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advert"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
@@ -87,13 +112,30 @@ RULES = [
     ("CC0-1.0", ["cc0"]),
     ("Unlicense", ["unlicense"]),
     ("Zlib", ["zlib-grant"]),
+    ("MIT", ["mit-title"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("GPL-3.0", ["gpl-3-title"]),
+    ("GPL-2.0", ["gpl-2-title"]),
     ("MIT", ["spdx-mit"]),
     ("Apache-2.0", ["spdx-apache-2"]),
     ("GPL-3.0", ["spdx-gpl-3"]),
+    ("GPL-3.0-or-later", ["spdx-gpl-3-later"]),
     ("GPL-2.0", ["spdx-gpl-2"]),
+    ("GPL-2.0-or-later", ["spdx-gpl-2-later"]),
+    ("LGPL-3.0", ["spdx-lgpl-3"]),
+    ("LGPL-3.0-or-later", ["spdx-lgpl-3-later"]),
+    ("LGPL-2.1", ["spdx-lgpl-2-1"]),
+    ("LGPL-2.1-or-later", ["spdx-lgpl-2-1-later"]),
+    ("AGPL-3.0", ["spdx-agpl-3"]),
+    ("AGPL-3.0-or-later", ["spdx-agpl-3-later"]),
     ("BSD-3-Clause", ["spdx-bsd-3"]),
     ("BSD-2-Clause", ["spdx-bsd-2"]),
     ("MPL-2.0", ["spdx-mpl-2"]),
+    ("EPL-2.0", ["spdx-epl-2"]),
+    ("ISC", ["spdx-isc"]),
+    ("Zlib", ["spdx-zlib"]),
+    ("Unlicense", ["spdx-unlicense"]),
+    ("CC0-1.0", ["spdx-cc0"]),
 ]
 
 #: A sentence without any of these states no licence phrase; most sentences stop here.
@@ -112,8 +154,9 @@ def sentences(text: Column) -> Column:
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, comment marks and quotes dropped, runs of other marks as one blank."""
-    plain = F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}.,/-]|(?<![\p{L}\p{N}])[/-]|[/-](?![\p{L}\p{N}]))+", " ")
+    """Lower case, comment marks and quotes dropped, runs of other marks as one blank; "2.0+" becomes "2.0-or-later"."""
+    spelt = F.regexp_replace(F.lower(sentence), r"(?<=\.[0-9])\+", "-or-later")
+    plain = F.regexp_replace(spelt, r"(?:[^\p{L}\p{N}.,/-]|(?<![\p{L}\p{N}])[/-]|[/-](?![\p{L}\p{N}]))+", " ")
     return F.regexp_replace(F.trim(F.regexp_replace(plain, " ,", ",")), r"[.,/-]+$", "")
 
 
