@@ -32,6 +32,8 @@ SLASHED_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = (r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9A-Za-z])"
          r"|(?<![0-9A-Za-z+(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])")
+#: Country codes of telephone numbers; none is the beginning of another, so they need no separator.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: Countries by the length of their account numbers.
 ACCOUNT_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -280,7 +282,7 @@ def _pseudonym(value: Column, key: str) -> Column:
     slashed = F.coalesce(F.date_format(_moved_date(month_first, key), "MM/dd/yyyy"),
                          F.date_format(_moved_date(day_first, key), "dd/MM/yyyy"))
 
-    prefix = F.coalesce(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0), F.lit(""))
+    prefix = F.coalesce(F.regexp_extract(value, COUNTRY, 0), F.lit(""))
     number = F.substring(value, F.length(prefix) + 1, F.length(value))
     phone = F.concat(prefix, _refill(number, permute_text(F.regexp_replace(number, "[^0-9]", ""), key, "phone")))
 

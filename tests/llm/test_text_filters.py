@@ -80,11 +80,28 @@ def test_licences_by_phrase_sequence(spark):
 PRINTED = {
     "spdx-mit": "SPDX-License-Identifier: MIT",
     "spdx-apache-2": "SPDX-License-Identifier: Apache-2.0",
-    "spdx-gpl-3": "SPDX-License-Identifier: GPL-3.0-or-later",
+    "spdx-gpl-3": "SPDX-License-Identifier: GPL-3.0-only",
+    "spdx-gpl-3-later": "SPDX-License-Identifier: GPL-3.0-or-later",
     "spdx-gpl-2": "SPDX-License-Identifier: GPL-2.0-only",
+    "spdx-gpl-2-later": "SPDX-License-Identifier: GPL-2.0+",
+    "spdx-lgpl-3": "SPDX-License-Identifier: LGPL-3.0-only",
+    "spdx-lgpl-3-later": "SPDX-License-Identifier: LGPL-3.0-or-later",
+    "spdx-lgpl-2-1": "SPDX-License-Identifier: LGPL-2.1-only",
+    "spdx-lgpl-2-1-later": "SPDX-License-Identifier: LGPL-2.1-or-later",
+    "spdx-agpl-3": "SPDX-License-Identifier: AGPL-3.0-only",
+    "spdx-agpl-3-later": "SPDX-License-Identifier: AGPL-3.0-or-later",
     "spdx-bsd-3": "SPDX-License-Identifier: BSD-3-Clause",
     "spdx-bsd-2": "SPDX-License-Identifier: BSD-2-Clause",
     "spdx-mpl-2": "SPDX-License-Identifier: MPL-2.0",
+    "spdx-epl-2": "SPDX-License-Identifier: EPL-2.0",
+    "spdx-isc": "SPDX-License-Identifier: ISC",
+    "spdx-zlib": "SPDX-License-Identifier: Zlib",
+    "spdx-unlicense": "SPDX-License-Identifier: Unlicense",
+    "spdx-cc0": "SPDX-License-Identifier: CC0-1.0",
+    "mit-title": "The MIT License (MIT)",
+    "apache-2-title": "                                 Apache License\n                           Version 2.0, January 2004",
+    "gpl-3-title": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007",
+    "gpl-2-title": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991",
     "cc-by-nc-4": "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.",
     "cc-by-sa-4": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
     "cc-by-nd-4": "This work is licensed under a Creative Commons\nAttribution-NoDerivatives 4.0 International License.",
@@ -139,6 +156,19 @@ def test_licence_tags_of_other_licences_are_not_taken_for_known_ones(spark):
     assert [r.licences for r in licences.scan_licences(_docs(spark, texts)).collect()] == [[], []]
 
 
+def test_licence_expressions_and_whole_texts(spark):
+    tag = "SPDX-License-Identifier: "
+    mit = "\n\n".join(["MIT License", "Copyright (c) Example", PRINTED["mit-grant"] + " in it, subject to these conditions:",
+                       PRINTED["mit-notice"], PRINTED["as-is-mit"] + " WARRANTIES. " + PRINTED["no-liability"]])
+    bsd = " ".join(PRINTED[x] + "." for x in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is-bsd", "no-liability"))
+    texts = {tag + "MIT OR Apache-2.0": ["MIT", "Apache-2.0"], tag + "(MIT AND GPL-2.0+) OR ISC": ["MIT", "GPL-2.0-or-later", "ISC"],
+             tag + "GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0"], tag + "MIT\nimport isc or mpl-2.0": ["MIT"],
+             mit: ["MIT"], bsd: ["BSD-3-Clause"]}
+    got = {r.doc_id: r for r in licences.scan_licences(_docs(spark, list(texts))).collect()}
+    assert [got[i].licences for i in range(len(texts))] == list(texts.values())
+    assert all(r.unmatched == [] for r in got.values())
+
+
 def _luhn(digits):
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
@@ -189,6 +219,15 @@ def test_numbers_beside_other_groups_are_replaced(spark):
     assert rest[8][1] == 2 and rest[9] == (" ".join(re.findall("....", rest[8][0][:16])) + " 12/27", 1)
 
 
+def test_telephone_numbers_stay_linked_however_they_are_written(spark):
+    # All values below are made up for the test.
+    texts = ["+10175557713", "+1 017 555 7713", "+1 (017) 555-7713", "+442079460123", "+44 20 7946 0123", "+353209460123"]
+    got = [r.text for r in pseudonyms.pseudonymise(_docs(spark, texts), "k").orderBy("doc_id").collect()]
+    digits = [re.sub("[^0-9+]", "", text) for text in got]
+    assert digits[0] == digits[1] == digits[2] != texts[0] and digits[3] == digits[4] != texts[3]
+    assert digits[0].startswith("+1") and digits[3].startswith("+44") and digits[5].startswith("+353")
+
+
 def test_pair_permutation_is_one_to_one(spark):
     pairs = spark.range(7 * 11).selectExpr("id div 11 a", "id % 11 b")
     new = pairs.select(pseudonyms.permute_pair(pairs.a, pairs.b, 7, 11, "k", "x").alias("p")).distinct()
