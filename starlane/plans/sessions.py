@@ -35,7 +35,7 @@ def with_artist(events: DataFrame) -> DataFrame:
 
 def read_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every daily CSV of the tree, with the file each row came from as ``log_file``."""
-    rows = csv_scan(spark, root, LOG_EVENT_CSV, glob="*.csv")
+    rows = csv_scan(spark, root, LOG_EVENT_CSV, glob="{*.csv,*.csv.gz}")
     return rows.withColumn("log_file", F.col("_metadata.file_path"))
 
 
