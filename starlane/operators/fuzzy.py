@@ -6,32 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _segment(length: Column, i: Column, parts: int) -> tuple[Column, Column]:
-    """Start and size of segment ``i`` of a text that is cut into ``parts`` segments of about equal size."""
-    start = F.floor(i * length / parts).cast("int")
-    return start, F.floor((i + 1) * length / parts).cast("int") - start
+def _piece(text: str, length: Column, i: int, parts: int, shift: int = 0) -> Column:
+    """Hash of segment ``i`` of a text of ``length`` that is cut into ``parts``, read from ``text`` ``shift`` places on.
+
+    The segment's number and the length are part of the hash.  NULL if
+    ``text`` has no such place.
+    """
+    start = F.floor(F.lit(i) * length / parts).cast("int")
+    size = F.floor(F.lit(i + 1) * length / parts).cast("int") - start
+    found = (length >= 0) & (start + shift >= 0) & (start + shift + size <= F.char_length(text))
+    return F.when(found, F.xxhash64(length, F.lit(i), F.substring(text, start + shift + 1, size)))
 
 
 def edit_candidates(left: DataFrame, right: DataFrame, text: str, most: int) -> DataFrame:
     """Pairs of rows whose ``text`` may be within ``most`` edits: all that are, and a few others.
 
     Every text of ``right`` is cut into ``most`` + 1 segments.  Edits leave at
-    least one segment whole and move it by at most ``most`` places, so the two
-    texts are joined on such a segment, its number and the length of the text
-    it comes from.  Both sides keep their columns but ``text``, so these need
+    least one segment whole.  Of these there is one with at most i edits before
+    segment i and at most ``most`` - i after it, so it has moved by no more
+    places than that, counted from either end.
+
+    Rows meet on the hash of such a segment; equal hashes of different texts
+    only add pairs.  Both sides keep their columns but ``text``, so these need
     different names; pairs are distinct.  Lengths are in code points.
+
+    The join is the only step that moves pieces.  A check of the pairs on their
+    columns is done there too, so that only pairs which pass are moved on.
     """
-    parts, shift = most + 1, F.sequence(F.lit(-most), F.lit(most))
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(most))).alias("_i")
-    kept = [c for c in right.columns if c != text]
-    start, size = _segment(F.col("_length"), F.col("_i"), parts)
-    cut = right.select("*", F.char_length(text).alias("_length"), numbers).select(
-        *kept, "_length", "_i", F.substring(text, start + 1, size).alias("_piece"))
-
-    own = [c for c in left.columns if c != text]
-    lengths = left.select("*", F.explode(F.transform(shift, lambda d: F.char_length(text) + d)).alias("_length"))
-    places = lengths.where("_length >= 0").select("*", numbers).select("*", F.explode(shift).alias("_shift"))
-    places = places.withColumns({"_start": start + F.col("_shift"), "_size": size}).where(
-        (F.col("_start") >= 0) & (F.col("_start") + F.col("_size") <= F.char_length(text)))
-    pieces = places.select(*own, "_length", "_i", F.substring(text, F.col("_start") + 1, F.col("_size")).alias("_piece"))
-    return pieces.distinct().join(cut, ["_length", "_i", "_piece"]).select(*own, *kept).distinct()
+    parts, own = most + 1, F.char_length(text)
+    cut = [_piece(text, own, i, parts) for i in range(parts)]
+    places = [_piece(text, own + longer, i, parts, shift)
+              for longer in range(-most, most + 1) for i in range(parts)
+              for shift in range(max(-i, i - most - longer), min(i, most - i - longer) + 1)]
+
+    def pieces(rows: DataFrame, hashes: list[Column]) -> DataFrame:
+        each = F.explode(F.array_distinct(F.array_compact(F.array(*hashes))))
+        return rows.select(*[c for c in rows.columns if c != text], each.alias("_piece"))
+
+    return pieces(left, places).join(pieces(right, cut), "_piece").drop("_piece").distinct()

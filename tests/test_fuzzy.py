@@ -53,3 +53,9 @@ def test_candidates_hold_every_text_within_the_edits(spark):
     for most in (0, 1, 3):
         got = {tuple(r) for r in edit_candidates(left, right, "t", most).collect()}
         assert {(i, j) for i, x in enumerate(words) for j, y in enumerate(words) if _edits(x, y, most) <= most} <= got
+
+
+def test_a_segment_that_moved_too_far_is_no_candidate(spark):
+    left = spark.createDataFrame([(1, "zabcyyyyy"), (2, "abcyyyyyy")], "a int, t string")
+    right = spark.createDataFrame([(1, "abcdefghi")], "b int, t string")
+    assert [tuple(r) for r in edit_candidates(left, right, "t", 2).collect()] == [(2, 1)]
