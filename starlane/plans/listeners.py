@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from starlane.functions import epoch_ms_to_timestamp
 from starlane.operators.baskets import items_together
+from starlane.operators.ids import dense_ids
 from starlane.operators.segments import value_runs
 from starlane.plans.star import USER_EVENT_ORDER, known_users, plays_of, user_id_bigint
 from starlane.session import read_table
 
 
 def artists_played_together_of(log: DataFrame, k: int = 10) -> DataFrame:
-    """For each artist, the ``k`` other artists that share most sessions with it (ties by name)."""
-    plays = known_users(plays_of(log)).where(F.col("artist") != "")
-    together = items_together(plays, ["userId", "sessionId"], "artist")
+    """For each artist, the ``k`` other artists that share most sessions with it (ties by name).
+
+    Pairs of artists are counted by number, which takes less room than names.
+    Artists are numbered by name, so numbers settle ties as names do.
+    """
+    plays = known_users(plays_of(log)).where(F.col("artist") != "").select("userId", "sessionId", "artist")
+    names = dense_ids(plays.select("artist").distinct(), "number", ["artist"])
+    together = items_together(plays.join(names, "artist"), ["userId", "sessionId"], "number")
     # Each task keeps its own first k of an artist before the shuffle.
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("baskets"), "other"))
-    return together.withColumn("rank", place).where(F.col("rank") <= k).select(
-        F.col("item").alias("artist"), "rank", F.col("other").alias("other_artist"), F.col("baskets").alias("sessions"))
+    first = together.withColumn("rank", place).where(F.col("rank") <= k)
+    others = names.select(F.col("number").alias("other"), F.col("artist").alias("other_artist"))
+    return first.join(names.withColumnRenamed("number", "item"), "item").join(others, "other").select(
+        "artist", "rank", "other_artist", F.col("baskets").alias("sessions"))
 
 
 def subscription_history_of(log: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -81,3 +81,19 @@ def test_a_basket_with_many_items_is_dealt_out_without_losing_pairs(spark):
     assert len(pairs) == 60 * 59 and got.count() == len(pairs)
     assert pairs["a01", "a02"] == pairs["a02", "a01"] == 2 and pairs["a03", "a59"] == 1
     assert items_together(df.where(F.lit(False)), ["s"], "artist").count() == 0
+
+
+def test_artists_are_paired_by_number(spark, monkeypatch):
+    # Made-up plays: three artists of one session, of whom two meet again.
+    plays = [("1", 1, "b"), ("1", 1, "a"), ("1", 1, "é"), ("2", 1, "b"), ("2", 1, "é")]
+    log = spark.createDataFrame([("NextSong", *p) for p in plays], "page string, userId string, sessionId long, artist string")
+    paired = []
+
+    def together(rows, basket, item):
+        paired.append(rows.schema[item].dataType.simpleString())
+        return items_together(rows, basket, item)
+
+    monkeypatch.setattr(listeners, "items_together", together)
+    found = listeners.artists_played_together_of(log, k=1)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "b", 1), ("b", 1, "é", 2), ("é", 1, "b", 2)]
+    assert paired == ["bigint"]
