@@ -8,7 +8,7 @@ a key holding a third of all rows is reduced before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,31 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _end_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                 values: Sequence[str] | None, end: Callable, end_by: Callable) -> DataFrame:
+    """One row per key: the values of the key's row at one ``end`` of ``order``.
+
+    Keys don't order the rows of a key, and values that are part of the order
+    are taken from there, so no column is moved twice.
+    """
+    values = list(values) if values is not None else [c for c in df.columns if c not in keys]
+    within = [c for c in order if not (isinstance(c, str) and c in keys)]
+    at = F.struct(*_cols(within or order))
+    ordered = {c for c in within if isinstance(c, str)}
+    pick = end(at) if values and ordered.issuperset(values) else end_by(F.struct(*values), at)
+    return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col("_row")[v].alias(v) for v in values])
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   values: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the values of the key's first row in ``order`` (NULLs first)."""
-    values = list(values) if values is not None else [c for c in df.columns if c not in keys]
-    pick = F.min_by(F.struct(*values), F.struct(*_cols(order))).alias("_row")
-    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col("_row")[v].alias(v) for v in values])
+    return _end_per_key(df, keys, order, values, F.min, F.min_by)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  values: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the values of the key's last row in ``order`` (NULLs first)."""
-    values = list(values) if values is not None else [c for c in df.columns if c not in keys]
-    pick = F.max_by(F.struct(*values), F.struct(*_cols(order))).alias("_row")
-    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col("_row")[v].alias(v) for v in values])
+    return _end_per_key(df, keys, order, values, F.max, F.max_by)
 
 
 def any_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

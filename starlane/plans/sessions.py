@@ -39,16 +39,18 @@ def read_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("log_file", F.col("_metadata.file_path"))
 
 
-def consolidate_events(spark: SparkSession, root: str, out_csv: str | None = None) -> DataFrame:
+def consolidate_events(spark: SparkSession, root: str, out_csv: str | None = None,
+                       compression: str | None = None) -> DataFrame:
     """Daily CSVs to the consolidated events: rows with an artist, eleven columns.
 
     ``log_file`` and ``ts`` are kept beside the eleven columns to order
     events for the keyed tables.  With ``out_csv`` the eleven columns are also
-    written as UTF-8 CSV with a header and every field quoted.
+    written as UTF-8 CSV with a header and every field quoted, plain unless
+    ``compression`` names a codec.
     """
     events = with_artist(read_daily_csv(spark, root)).select(*CONSOLIDATED_COLUMNS, "log_file", "ts")
     if out_csv:
-        csv_sink(events.select(*CONSOLIDATED_COLUMNS), out_csv)
+        csv_sink(events.select(*CONSOLIDATED_COLUMNS), out_csv, compression=compression)
     return events
 
 
@@ -111,7 +113,7 @@ def session_tables_job(spark: SparkSession, csv_root: str, out_root: str) -> Dat
     the same keys and the same last-wins values.  Returns row counts.
     """
     datafile = new_version(out_root, "event_datafile")
-    events = consolidate_events(spark, csv_root, datafile)
+    events = consolidate_events(spark, csv_root, datafile, compression="gzip")
     consolidated = spark.read.option("header", "true").csv(datafile)
     events = events.cache()
     tables = store_session_tables(events, out_root)
