@@ -128,6 +128,16 @@ def test_skew_join_splits_hot_keys_without_changing_the_result(spark):
     assert {tuple(r) for r in one.where("k = 1").select("name").distinct().collect()} == {("one",)}
 
 
+def test_primary_key_check_spreads_keys_over_the_tasks_it_is_given(spark):
+    from starlane.operators.quality import check_primary_key
+
+    # Made-up numbered keys, one repeated and one missing: few bytes, which would be merged into one task.
+    keys = spark.range(1000).unionByName(spark.createDataFrame([(7,), (None,)], "id long"))
+    report = check_primary_key(keys, "id", "t", tasks=5)
+    assert {(r.key_value, r.n_rows) for r in report.collect()} == {("7", 2), (None, 1)}
+    assert report.rdd.getNumPartitions() == 5
+
+
 def test_star_key_checks_fail_on_repeated_or_dangling_keys(spark):
     from starlane.operators.quality import DataQualityError
     from starlane.plans.star_jobs import check_upsert_star
