@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from starlane.sources.readers import csv_skip_lines
 
+# Smaller files than with the default codec, at about the same speed.
+_CODEC = "zstd"
 _LISTED = "spark.sql.hive.manageFilesourcePartitions"
 
 
@@ -29,7 +31,7 @@ def new_version(root: str, name: str) -> str:
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an unpartitioned Parquet table into a new folder (or append with ``mode='append'``)."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, compression=_CODEC)
 
 
 def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists",
@@ -50,7 +52,7 @@ def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], mode: str = "e
     keys = [*[F.col(c) for c in by], *([F.xxhash64(*rest)] if rest else [])]
     tasks = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if many_folders else []
     ranged = df.repartitionByRange(*tasks, *keys)
-    ranged.sortWithinPartitions(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    ranged.sortWithinPartitions(*by).write.mode(mode).partitionBy(*by).parquet(path, compression=_CODEC)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = True,
@@ -228,7 +230,7 @@ def replace_partition(df: DataFrame, name: str, root: str, values: Mapping[str,
     partition ``values`` of catalog table ``name``, creating the table on first use."""
     spark = df.sparkSession
     folder = new_version(root, name) + "/" + "/".join(f"{c}={v}" for c, v in values.items())
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=_CODEC)
     ensure_partitioned(spark, name, root, df.schema, values)
     spec = _spec(values)
     spark.sql(f"ALTER TABLE {_quoted(name)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")

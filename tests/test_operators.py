@@ -138,6 +138,14 @@ def test_primary_key_check_spreads_keys_over_the_tasks_it_is_given(spark):
     assert report.rdd.getNumPartitions() == 5
 
 
+def test_stored_tables_are_zstd_files(spark, tmp_path):
+    rows = spark.range(10).withColumn("part", F.lit(1))
+    for name, by in (("zstd_plain", None), ("zstd_parts", ["part"])):
+        stored = sinks.replace_table(rows, name, str(tmp_path), by)
+        assert stored.count() == 10
+        assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
 def test_star_key_checks_fail_on_repeated_or_dangling_keys(spark):
     from starlane.operators.quality import DataQualityError
     from starlane.plans.star_jobs import check_upsert_star
