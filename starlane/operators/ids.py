@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlane.session import checkpoint_root
+from starlane.session import run_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
@@ -30,8 +30,9 @@ def dense_ids(df: DataFrame, name: str, order: Sequence[Column | str],
     """Number rows ``start, start+1, ...`` in ``order`` (ascending, NULLs first).
 
     Rows equal on the whole order may be numbered either way round.  The
-    numbered rows are checkpointed to the shared checkpoint folder, so the
-    ids stay fixed when the result is read again or a task is retried.
+    numbered rows are stored in the shared checkpoint folder, as compressed
+    Parquet, so the ids stay fixed when the result is read again or a task is
+    retried.
 
     ``tiebreak`` columns, such as a row's file and position in it, extend the
     range key so that even identical rows can spread over partitions; by
@@ -47,8 +48,9 @@ def dense_ids(df: DataFrame, name: str, order: Sequence[Column | str],
     ranged = (tied.repartitionByRange(*keys) if partitions is None
               else tied.repartitionByRange(partitions, *keys)).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).drop("_tie")
-    checkpoint_root(spark)
-    tagged = tagged.checkpoint(eager=True)
+    stored = run_dir(spark, "dense_ids")
+    tagged.write.parquet(stored, compression="zstd")
+    tagged = spark.read.schema(tagged.schema).parquet(stored)
     pid = F.shiftright("_mid", _LOCAL_BITS)
     sizes = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,6 +31,11 @@ def test_first_last_and_upserts(spark):
     assert {tuple(r) for r in twice.collect()} == cols
 
 
+def test_dense_ids_are_stored_as_parquet(spark):
+    files = dense_ids(spark.range(100).withColumnRenamed("id", "v"), "n", ["v"]).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_dense_ids_are_consecutive_and_layout_free(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"), (F.col("id") % 3).alias("g"))
     a = dense_ids(df.repartition(7), "n", ["v", "g"]).orderBy("n").collect()
