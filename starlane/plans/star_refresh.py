star_monthly_refresh: plays are matched once in a delivery and stored

Symptom: a delivery shuffled its plays and the song catalog several times over, far more than it read.
Evidence: the join of plays and songs ran three times, for the check of changed days, the daily summary and the facts; each time the ids by song name were worked out anew from the catalog.
Fix: the ids by song name are stored with each catalog delivery, and matched plays and new times once in a delivery; all later steps read them from there.
Effect: at 1 GB of input CPU 3910 -> 3021 s, shuffle 20.05 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 7.21 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 14683 -> 10060 s, shuffle 127.78 -> 80.55 GB, spill 0.00 -> 0.00 GB, read 39.13 -> 43.73 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3812 -> 2786 s, shuffle 19.17 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.99 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -8,6 +8,8 @@ whose plays change are written:
   that decide are stored, so a delivery is compared with these alone.
 * Plays are stored by UTC day, with the names they were resolved by.  A later
   catalog record rewrites the days with plays that it resolves otherwise.
+* The ids that names resolve to are stored too, and so are a delivery's plays
+  once they have theirs: checks, summary and facts read them from there.
 * Log rows carry the name of their delivery, so one that comes again is
   recognised, and one that comes again corrected takes its own place.
 
@@ -102,6 +104,16 @@ class StarRefresh:
         name = f"{self.database}.plays_by_day"
         return self.spark.table(name) if self.spark.catalog.tableExists(name) else None
 
+    def _matches(self) -> DataFrame:
+        """The stored ids by title, artist name and duration; taken from the deciding records on first use."""
+        name = f"{self.database}.song_matches"
+        if self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        records = self._table("deciding_records", T.StructType([
+            T.StructField(c, T.LongType() if c == "year" else T.DoubleType() if c in (
+                "duration", "artist_latitude", "artist_longitude") else T.StringType()) for c in S.SONG_ORDER]))
+        return self._store(_resolved(records), "song_matches")
+
     def summary(self) -> DataFrame:
         return self._table("daily_summary", SUMMARY)
 
@@ -126,9 +138,9 @@ class StarRefresh:
         after = self._store(deciding_records(before.unionByName(catalog.select(*S.SONG_ORDER))), "next_records")
         if after.subtract(before).isEmpty():
             return
-        plays = self._plays()
+        plays, old = self._plays(), self._matches()
+        new = self._store(_resolved(after), "next_matches")
         if plays is not None:
-            old, new = _resolved(before), _resolved(after)
             names = new.subtract(old).unionByName(old.subtract(new)).select("title", "name", "duration").distinct()
             hit = plays.join(names, [plays["song"] == names["title"], plays["artist"] == names["name"],
                                      plays["length"] == names["duration"]], "left_semi")
@@ -136,16 +148,17 @@ class StarRefresh:
             if days:
                 again = lookup_join(plays.where(F.col("day").isin(days)).drop(*_FOUND), new, _NAMES,
                                     ["title", "name", "duration"], _FOUND)
-                self._rewrite_days(again.select(*plays.columns), days)
+                self._rewrite_days(self._store(again.select(*plays.columns), "next_songplays"), days)
         self._store(S.dim_songs_upsert_of(after), "songs")
         self._store(S.dim_artists_upsert_of(after), "artists")
+        self._store(new, "song_matches")
         self._store(after, "deciding_records")
 
     def deliver_log(self, log: DataFrame, delivery: str) -> None:
         """Add the log rows of ``delivery``, or replace its plays if it came before."""
         times = S.dim_time_upsert_of(log)
         known = self._table("time", times).select(F.col("start_time").alias("known"))
-        fresh = times.join(known, times["start_time"].eqNullSafe(known["known"]), "left_anti")
+        fresh = self._store(times.join(known, times["start_time"].eqNullSafe(known["known"]), "left_anti"), "next_times")
         if not fresh.isEmpty():
             fresh.write.insertInto(f"{self.database}.time")
 
@@ -159,14 +172,12 @@ class StarRefresh:
         self._deliver_plays(log, delivery)
 
     def _deliver_plays(self, log: DataFrame, delivery: str) -> None:
-        records = self._table("deciding_records", T.StructType([
-            T.StructField(c, T.LongType() if c == "year" else T.DoubleType() if c in (
-                "duration", "artist_latitude", "artist_longitude") else T.StringType()) for c in S.SONG_ORDER]))
         plays = S.known_users(S.plays_of(log)).select(
             epoch_ms_to_timestamp("ts").alias("start_time"), S.user_id_bigint().alias("user_id"), "level",
             F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"), *_NAMES)
-        plays = lookup_join(plays, _resolved(records), _NAMES, ["title", "name", "duration"], _FOUND)
-        plays = plays.withColumns({"delivery": F.lit(delivery), "day": _day(F.col("start_time"))})
+        plays = lookup_join(plays, self._matches(), _NAMES, ["title", "name", "duration"], _FOUND)
+        plays = self._store(plays.withColumns({"delivery": F.lit(delivery), "day": _day(F.col("start_time"))}),
+                            "next_songplays")
         stored, first_id = self._plays(), 0
         prints = _fingerprints(plays)
         if stored is not None:

@@ -62,3 +62,28 @@ def test_a_corrected_delivery_takes_its_own_place(spark, tmp_path):
     doubled = log.unionByName(log.where("sessionId % 2 = 0"))
     star.deliver_log(doubled, "all")
     _check(star, doubled, catalog)
+
+
+def test_plays_are_matched_once_in_a_delivery(spark, tmp_path):
+    log, catalog = (read_table(spark, odd_dir(), name) for name in ("listen_events", "song_catalog"))
+    plans = []
+
+    class Watched(StarRefresh):
+        def _rewrite_days(self, plays, days):
+            plans.append(plays._jdf.queryExecution().optimizedPlan().toString())
+            super()._rewrite_days(plays, days)
+
+    star = Watched(spark, "refresh_once", str(tmp_path))
+    star.deliver_log(log, "all")
+    star.deliver_songs(catalog)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    _check(star, log, catalog)
+
+
+def test_a_star_without_stored_matches_gets_them_from_its_records(spark, tmp_path):
+    log, catalog = (read_table(spark, odd_dir(), name) for name in ("listen_events", "song_catalog"))
+    star = StarRefresh(spark, "refresh_older", str(tmp_path))
+    star.deliver_songs(catalog)
+    spark.sql("DROP TABLE refresh_older.song_matches")
+    star.deliver_log(log, "all")
+    _check(star, log, catalog)
